@@ -11,7 +11,7 @@ reference SQL of each job, which the tests compare with the job's output.
 RISK_EVENTS_CTE = r"""
 risk_text AS (
   SELECT topic, partition, "offset", "timestamp" AS record_time,
-         try(decode(key)) AS key_text, try(decode(value)) AS t
+         try(decode(key)) AS key_text, try(decode(value)) AS t, value IS NULL AS null_value
   FROM risk_topic
 ),
 risk_objects AS (
@@ -19,7 +19,7 @@ risk_objects AS (
   FROM risk_text
 ),
 risk_events AS (
-  SELECT topic, partition, "offset", record_time, key_text, is_object,
+  SELECT topic, partition, "offset", record_time, key_text, is_object, null_value,
          CASE WHEN is_object THEN t ->> '$.customer' END AS customer,
          CASE WHEN is_object THEN
            CASE WHEN json_type(t, '$.score') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
@@ -37,16 +37,21 @@ risk_parsed AS (
   FROM risk_events
 )"""
 
-# Strict base64 with optional padding, decoded to UTF-8 text; null when invalid.
+# Strict base64 with optional padding, as bytes; null when invalid.
 _STRICT_BASE64 = r"""CASE WHEN regexp_matches({s}, '^[A-Za-z0-9+/]*={{0,2}}$')
        AND CASE WHEN {s} LIKE '%=' THEN length({s}) % 4 = 0 ELSE length({s}) % 4 <> 1 END
-     THEN try(decode(try(from_base64({s} || repeat('=', CAST((4 - length({s}) % 4) % 4 AS INTEGER))))))
+     THEN try(from_base64({s} || repeat('=', CAST((4 - length({s}) % 4) % 4 AS INTEGER))))
 END"""
 
 
+def strict_base64_bytes(expr: str) -> str:
+    """SQL expression: `expr` decoded as strict base64 to bytes."""
+    return _STRICT_BASE64.format(s=expr)
+
+
 def strict_base64_text(expr: str) -> str:
     """SQL expression: `expr` decoded as strict base64 to UTF-8 text."""
-    return _STRICT_BASE64.format(s=expr)
+    return "try(decode(" + strict_base64_bytes(expr) + "))"
 
 
 # Change records through every decoding step; each step's outcome is kept so
@@ -69,11 +74,14 @@ change_entries AS (
          CASE WHEN is_envelope THEN t ->> '$.zSetEntries[0].element' END AS element
   FROM change_envelopes
 ),
-change_decoded AS (
-  SELECT *, """ + strict_base64_text("element") + r""" AS doc,
+change_bytes AS (
+  SELECT *, """ + strict_base64_bytes("element") + r""" AS doc_bytes,
          """ + strict_base64_text("envelope_key") + r""" AS set_key
   FROM change_entries
 ),
+change_decoded AS (
+  SELECT *, try(decode(doc_bytes)) AS doc FROM change_bytes
+),
 change_docs AS (
   SELECT *, coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END, false) AS is_document
   FROM change_decoded
