@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.functions import normalize_email
+from riskstream.functions import birth_year, normalize_email
 
 PAIR_COLUMNS = ["email", "birthYear", "customer", "score"]
 
@@ -95,3 +95,44 @@ def pair_normalized(birth_years: DataFrame, scores: DataFrame) -> DataFrame:
     left = birth_years.withColumn("_k", normalize_email(F.col("email")))
     right = scores.withColumn("_rk", normalize_email(F.col("customer")))
     return left.join(right, F.col("_k") == F.col("_rk"), "inner").select(*PAIR_COLUMNS)
+
+
+def with_current_birth_year(events: DataFrame, current: DataFrame) -> DataFrame:
+    """Every risk event with the birth year of the current profile whose email equals its customer.
+
+    `current` has one row per email, so the left join keeps each event exactly
+    once. On a stream of events with a static `current` table this is a
+    stream-static join and holds no state.
+    """
+    profiles = current.select(F.col("email").alias("_email"), F.col("birthYear").alias("_birthYear"))
+    joined = events.join(profiles, F.col("customer") == F.col("_email"), "left")
+    return joined.withColumnRenamed("_birthYear", "birthYear").drop("_email")
+
+
+def with_profile_as_of(events: DataFrame, history: DataFrame, snapshot_chosen: DataFrame) -> DataFrame:
+    """Each risk event with the profile version in force at its record time.
+
+    A version covers [valid_from, valid_to); versions of one email never
+    overlap, so at most one matches. Events before an email's first change
+    fall back to its snapshot document. Both joins are equi-joins on the
+    email with a range filter, so they shuffle on email and compare only
+    within one email's few versions.
+    """
+    versions = history.select(
+        F.col("email").alias("_v_email"),
+        F.col("birthDay").alias("_v_birthDay"),
+        F.col("valid_from").alias("profile_from"),
+        F.col("valid_to").alias("_v_to"),
+    )
+    in_force = (F.col("customer") == F.col("_v_email")) & (F.col("profile_from") <= F.col("record_time")) & (
+        F.col("_v_to").isNull() | (F.col("record_time") < F.col("_v_to"))
+    )
+    dated = events.join(versions, in_force, "left")
+    fallback = snapshot_chosen.select(F.col("email").alias("_s_email"), F.col("birthDay").alias("_s_birthDay"))
+    with_snapshot = dated.join(
+        fallback, (F.col("customer") == F.col("_s_email")) & F.col("profile_from").isNull(), "left"
+    )
+    birth_day = F.when(F.col("profile_from").isNotNull(), F.col("_v_birthDay")).otherwise(F.col("_s_birthDay"))
+    return with_snapshot.withColumn("birthYear", birth_year(birth_day)).drop(
+        "_v_email", "_v_birthDay", "_v_to", "_s_email", "_s_birthDay"
+    )

@@ -130,3 +130,52 @@ pairs AS (
 def with_ctes(*ctes: str) -> str:
     """A WITH clause holding the given common table expressions, in order."""
     return "WITH " + ",".join(ctes) + "\n"
+
+# Current profile per email: the latest change document, else the snapshot
+# document with the greatest member text. Needs CHANGE_DOCS_CTE and SNAPSHOT_DOCS_CTE.
+CURRENT_PROFILES_CTE = r"""
+all_documents AS (
+  SELECT email, customerName, phone, birthDay, 'change' AS source, "timestamp" AS updated_at,
+         1 AS source_rank, partition AS p, "offset" AS o, CAST(NULL AS VARCHAR) AS member
+  FROM profiles WHERE email IS NOT NULL
+  UNION ALL
+  SELECT email, customerName, phone, birthDay, 'snapshot', CAST(NULL AS TIMESTAMPTZ), 0, NULL, NULL, member
+  FROM snapshot_docs WHERE email IS NOT NULL
+),
+ranked_documents AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY email
+           ORDER BY source_rank DESC, updated_at DESC NULLS LAST, p DESC NULLS LAST,
+                    o DESC NULLS LAST, member DESC NULLS LAST) AS rn
+  FROM all_documents
+),
+current_profiles AS (
+  SELECT email, customerName, phone, birthDay, split_part(birthDay, '-', 1) AS birthYear, source, updated_at
+  FROM ranked_documents WHERE rn = 1
+),
+snapshot_chosen AS (
+  SELECT email, customerName, phone, birthDay FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY member DESC) AS rn
+    FROM snapshot_docs WHERE email IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+# Versions of each email's profile from the change feed. Needs CHANGE_DOCS_CTE.
+PROFILE_HISTORY_CTE = r"""
+history_records AS (
+  SELECT DISTINCT partition, "offset", "timestamp", email, customerName, phone, birthDay
+  FROM profiles WHERE email IS NOT NULL
+),
+history_marked AS (
+  SELECT *, row_number() OVER w AS rn, lag(customerName) OVER w AS prev_name,
+         lag(phone) OVER w AS prev_phone, lag(birthDay) OVER w AS prev_birthday
+  FROM history_records
+  WINDOW w AS (PARTITION BY email ORDER BY "timestamp", partition, "offset")
+),
+history AS (
+  SELECT partition, "offset", email, customerName, phone, birthDay, "timestamp" AS valid_from,
+         lead("timestamp") OVER (PARTITION BY email ORDER BY "timestamp", partition, "offset") AS valid_to
+  FROM history_marked
+  WHERE rn = 1 OR prev_name IS DISTINCT FROM customerName OR prev_phone IS DISTINCT FROM phone
+        OR prev_birthday IS DISTINCT FROM birthDay
+)"""
