@@ -18,6 +18,7 @@ from riskstream.functions import (
     decode_base64_strict,
     is_json_object,
 )
+from riskstream.operators.plan import parse_once
 from riskstream.schemas import CHANGE_ENVELOPE, CUSTOMER_DOCUMENT, PROFILE_FIELDS
 
 
@@ -49,11 +50,13 @@ def set_key_text(envelope_key: Column) -> Column:
 
 def decode_change_envelopes(records: DataFrame) -> DataFrame:
     """Flat envelope columns for every change record whose value is a JSON object."""
-    env = records.withColumn("_text", as_text("value")).where(is_json_object(F.col("_text")))
-    env = env.withColumn("_env", F.from_json(F.col("_text"), CHANGE_ENVELOPE))
+    env = records.withColumn("_text", as_text("value"))
+    env = env.withColumn("_is_envelope", is_json_object(F.col("_text")))
+    env = env.withColumn("_env", F.when(F.col("_is_envelope"), F.from_json(F.col("_text"), CHANGE_ENVELOPE)))
     entries = F.col("_env.zSetEntries")
     first = F.get(entries, 0)
-    return env.select(
+    flat = parse_once(env.select(
+        "_is_envelope",
         "partition",
         "offset",
         F.col("_env.key").alias("envelope_key"),
@@ -64,7 +67,8 @@ def decode_change_envelopes(records: DataFrame) -> DataFrame:
         F.when(entries.isNotNull(), F.size(entries)).alias("entry_count"),
         first.getField("element").alias("first_element"),
         first.getField("Score").alias("first_score"),
-    )
+    ))
+    return flat.where(F.col("_is_envelope")).drop("_is_envelope")
 
 
 def decode_customer_profiles(records: DataFrame) -> DataFrame:
@@ -74,15 +78,21 @@ def decode_customer_profiles(records: DataFrame) -> DataFrame:
     and the four document fields exactly as written (null when missing).
     There is no filter on null fields.
     """
-    decoded = _envelope_columns(records).where(F.col("_is_document"))
-    decoded = decoded.withColumn("_doc", F.from_json(F.col("_doc_text"), CUSTOMER_DOCUMENT))
-    return decoded.select(
-        "partition",
-        "offset",
-        "timestamp",
-        set_key_text(F.col("_env.key")).alias("set_key"),
-        *[F.col(f"_doc.{name}").alias(name) for name in PROFILE_FIELDS],
+    decoded = _envelope_columns(records)
+    decoded = decoded.withColumn(
+        "_doc", F.when(F.col("_is_document"), F.from_json(F.col("_doc_text"), CUSTOMER_DOCUMENT))
+    )
+    flat = parse_once(
+        decoded.select(
+            "partition",
+            "offset",
+            "timestamp",
+            set_key_text(F.col("_env.key")).alias("set_key"),
+            *[F.col(f"_doc.{name}").alias(name) for name in PROFILE_FIELDS],
+            F.col("_is_document"),
+        )
     )
+    return flat.where(F.col("_is_document")).drop("_is_document")
 
 
 def complete_profiles(profiles: DataFrame) -> DataFrame:

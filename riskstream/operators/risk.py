@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions import as_text, iso_instant
+from riskstream.operators.plan import parse_once
 from riskstream.schemas import RISK_EVENT
 
 
@@ -29,9 +30,11 @@ def risk_scores(records: DataFrame) -> DataFrame:
     A null value or one that is not a JSON object gives a row of nulls; a quoted
     or missing score gives a null score while the customer survives.
     """
-    return _decoded(records).select(
-        F.col("_event.customer").alias("customer"),
-        F.col("_event.score").alias("score"),
+    return parse_once(
+        _decoded(records).select(
+            F.col("_event.customer").alias("customer"),
+            F.col("_event.score").alias("score"),
+        )
     )
 
 
@@ -41,7 +44,7 @@ def parse_risk_events(records: DataFrame) -> DataFrame:
     `event_time` is `riskDate` read as an ISO-8601 instant with a zone, in UTC;
     any other text gives null. `record_time` is the record's create time.
     """
-    return _decoded(records).select(
+    return parse_once(_decoded(records).select(
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),
@@ -51,7 +54,7 @@ def parse_risk_events(records: DataFrame) -> DataFrame:
         F.col("_event.score").alias("score"),
         F.col("_event.riskDate").alias("riskDate"),
         iso_instant(F.col("_event.riskDate")).alias("event_time"),
-    )
+    ))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -92,13 +92,47 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df, sql: str, folder: str, digits: int = 4) -> None:
+def _split_floats(row: tuple) -> tuple[tuple, tuple]:
+    exact, approx = [], []
+    for value in row:
+        if isinstance(value, float) and value != "NaN":
+            exact.append("<float>")
+            approx.append(value)
+        else:
+            exact.append(value)
+    return tuple(exact), tuple(approx)
+
+
+def same_multiset(left_rows, right_rows, rel: float = 1e-6, abs_tol: float = 1e-6) -> tuple[bool, list, list]:
+    """Rows equal on exact fields and close on float fields, as multisets."""
+    def grouped(rows):
+        groups: dict[tuple, list] = {}
+        for row in rows:
+            exact, approx = _split_floats(row)
+            groups.setdefault(exact, []).append(approx)
+        return groups
+
+    left, right = grouped(left_rows), grouped(right_rows)
+    only_left, only_right = [], []
+    for key in set(left) | set(right):
+        a, b = sorted(left.get(key, [])), sorted(right.get(key, []))
+        if len(a) != len(b):
+            only_left.append((key, len(a)))
+            only_right.append((key, len(b)))
+            continue
+        for x, y in zip(a, b):
+            if not all(math.isclose(u, v, rel_tol=rel, abs_tol=abs_tol) for u, v in zip(x, y)):
+                only_left.append((key, x))
+                only_right.append((key, y))
+    return not only_left and not only_right, only_left[:5], only_right[:5]
+
+
+def assert_same_rows(df, sql: str, folder: str, digits: int = 9) -> None:
     """The DataFrame and the SQL give the same columns and the same multiset of rows."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, folder)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols]
-    left = Counter(tuple(normalize(v, digits) for v in row) for row in s_rows)
-    right = Counter(tuple(normalize(v, digits) for v in row) for row in d_rows)
-    only_spark = list((left - right).elements())[:5]
-    only_sql = list((right - left).elements())[:5]
-    assert left == right, f"only in job: {only_spark}; only in SQL: {only_sql}"
+    left = [tuple(normalize(v, digits) for v in row) for row in s_rows]
+    right = [tuple(normalize(v, digits) for v in row) for row in d_rows]
+    ok, only_spark, only_sql = same_multiset(left, right)
+    assert ok, f"only in job: {only_spark}; only in SQL: {only_sql}"
