@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,33 +170,39 @@ def _score_jumps(threshold: float):
     def step(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            last = state.get
-            previous = pd.DataFrame(
-                [{name: last[i] for i, name in enumerate(["event_time", "record_time", "partition", "offset", "score"])}]
-            )
-            previous["_known"] = True
-            rows = pd.concat([previous, rows.assign(_known=False)], ignore_index=True)
-        else:
-            rows = rows.assign(_known=False)
-        rows = rows.sort_values(_ORDER, kind="mergesort").reset_index(drop=True)
-        rows["previous_score"] = rows["score"].shift(1)
-        rows["change"] = rows["score"].astype("float64") - rows["previous_score"].astype("float64")
-        alerts = rows[(~rows["_known"]) & rows["change"].abs().ge(threshold)]
-        newest = rows.iloc[-1]
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        event_time = rows["event_time"].to_numpy(dtype="datetime64[us]")
+        record_time = rows["record_time"].to_numpy(dtype="datetime64[us]")
+        partition = rows["partition"].to_numpy(dtype="int64")
+        offset = rows["offset"].to_numpy(dtype="int64")
+        score = rows["score"].to_numpy(dtype="float64")
+        order = np.lexsort((offset, partition, record_time.view("int64"), event_time.view("int64")))
+        event_time, record_time = event_time[order], record_time[order]
+        partition, offset, score = partition[order], offset[order], score[order]
+        previous = np.empty_like(score)
+        previous[1:] = score[:-1]
+        previous[0] = float(state.get[4]) if state.exists else np.nan
+        change = score - previous
+        hit = np.abs(change) >= threshold
         state.update(
-            (newest["event_time"], newest["record_time"], int(newest["partition"]), int(newest["offset"]), float(newest["score"]))
+            (
+                pd.Timestamp(event_time[-1]).to_pydatetime(),
+                pd.Timestamp(record_time[-1]).to_pydatetime(),
+                int(partition[-1]),
+                int(offset[-1]),
+                float(score[-1]),
+            )
         )
         yield pd.DataFrame(
             {
-                "partition": alerts["partition"].astype("int32"),
-                "offset": alerts["offset"].astype("int64"),
+                "partition": partition[hit].astype("int32"),
+                "offset": offset[hit],
                 "customer": key[0],
-                "event_time": alerts["event_time"],
-                "score": alerts["score"].astype("float32"),
-                "previous_score": alerts["previous_score"].astype("float32"),
-                "change": alerts["change"].astype("float64"),
+                "event_time": event_time[hit],
+                "score": score[hit].astype("float32"),
+                "previous_score": previous[hit].astype("float32"),
+                "change": change[hit],
             }
         )
 
