@@ -27,7 +27,7 @@ def _utf8_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def _envelope_columns(records: DataFrame) -> DataFrame:
+def envelope_steps(records: DataFrame) -> DataFrame:
     """Adds `_text`, `_is_envelope`, `_env` and the decoded first-entry columns."""
     text = as_text("value")
     decoded = records.withColumn("_text", text)
@@ -78,7 +78,7 @@ def decode_customer_profiles(records: DataFrame) -> DataFrame:
     and the four document fields exactly as written (null when missing).
     There is no filter on null fields.
     """
-    decoded = _envelope_columns(records)
+    decoded = envelope_steps(records)
     decoded = decoded.withColumn(
         "_doc", F.when(F.col("_is_document"), F.from_json(F.col("_doc_text"), CUSTOMER_DOCUMENT))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions import as_text, is_json_object, iso_instant
-from riskstream.operators.profiles import _envelope_columns, set_key_text
+from riskstream.operators.profiles import envelope_steps, set_key_text
 
 # JSON value types, as Spark's variant names them, that count as numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -86,7 +86,7 @@ def label_change_records(records: DataFrame) -> DataFrame:
     no_email, no_birthday, else ok. Rows labelled ok are exactly those the
     birth-year job keeps.
     """
-    decoded = _envelope_columns(records)
+    decoded = envelope_steps(records)
     entries = F.col("_env.zSetEntries")
     decoded = decoded.withColumn(
         "_doc", F.when(F.col("_is_document"), F.from_json(F.col("_doc_text"), "email string, birthDay string"))

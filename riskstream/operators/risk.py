@@ -57,14 +57,6 @@ def parse_risk_events(records: DataFrame) -> DataFrame:
     ))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): repeated deliveries are identical copies.
-
-    Batch only; a stream deduplicates with state (see `riskstream.streaming`).
-    """
-    return records.dropDuplicates(["topic", "partition", "offset"])
-
-
 def key_value_mismatch(records: DataFrame) -> DataFrame:
     """Records whose key text differs from the customer written in the value (exact)."""
     events = parse_risk_events(records)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskstream.schemas import PROFILE_SNAPSHOT, TOPIC_COLUMNS, TOPIC_RECORD
 
@@ -90,7 +89,3 @@ def stream_kafka_topic(
     )
     return spark.readStream.format("kafka").options(**options).load().select(*TOPIC_COLUMNS)
 
-
-def with_record_coordinates(df: DataFrame) -> DataFrame:
-    """Keep only the columns that identify a record: topic, partition, offset."""
-    return df.select(F.col("topic"), F.col("partition"), F.col("offset"))
