@@ -106,3 +106,28 @@ def read_folder(spark: SparkSession, path: str, stream: DataFrame, output_format
     is exactly the rows written once each.
     """
     return spark.read.schema(stream.schema).format(output_format).load(path)
+
+
+def start_update_log(
+    updates: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch's changed aggregate rows (update mode) to Parquet files under `path`.
+
+    Readers fold the log with an idempotent reduction (for example the newest
+    row per key), so a batch written again after a retry changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(path)
+
+    updates.sparkSession.createDataFrame([], updates.schema).write.mode("append").parquet(path)
+    writer = (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+    )
+    return _trigger(writer, available_now, processing_time).start()
