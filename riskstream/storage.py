@@ -8,6 +8,8 @@ collide and nothing has to be deleted.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,12 +20,15 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises when the session names none: a machine-local fallback would break on a
-    cluster, so the caller must set `spark.checkpoint.dir`.
+    Where the session names none, one that runs on this machine alone gets a new temporary
+    folder; on a cluster that would break, so there an error asks for the setting.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at shared storage before running jobs"
