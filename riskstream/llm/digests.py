@@ -10,14 +10,18 @@ and two digests are compared by how many more bits their filters share than chan
 from __future__ import annotations
 
 import base64
+import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from riskstream.llm.tables import read_table, whole_text
+
 WINDOW = 64
 #: In how many of the 64 neighbourhoods that hold it a window must rank lowest.
 LEAST_POPULARITY = 16
@@ -193,3 +197,69 @@ def text_digest(spark: SparkSession, ranks: np.ndarray, text: str | Column) -> C
 def digest_likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     """How alike two digest columns are, from 0 to 1."""
     return pa.array([likeness(*(base64.b64decode(x.as_py() or "") for x in pair)) for pair in zip(one, other)], pa.float64())
+
+
+#: Rows that are worked on in order at a time.
+RANGE_ROWS = 2000
+
+
+def with_successors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Rows in ranges of descending id, each range followed by the first row of the next one.
+
+    Columns: `range`, `id`, `text`, and `extra` for that last row, which also belongs to the
+    next range. The last range is followed by the very first row. Ids are integers; equal
+    ones are ordered by text, and rows without an id come last.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    n, low, high = rows.agg(F.count("*"), F.min("id"), F.max("id")).first()
+    width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / max(1, math.ceil(n / range_rows))))
+    number = F.coalesce(F.floor((F.lit(high or 0) - F.col("id")) / width), F.floor(F.lit(((high or 0) - (low or 0)) / width)) + 1)
+    order = F.struct(F.coalesce(-F.col("id"), F.lit(2**63 - 1)).alias("order"), F.md5("text").alias("hash"))
+    rows = rows.select(number.alias("range"), "id", "text", order.alias("place"))
+    firsts = rows.groupBy("range").agg(F.min("place").alias("place"))
+    before = Window.orderBy("range")  # over one row for each range
+    ends = firsts.select("place", F.coalesce(F.lag("range").over(before), F.max("range").over(Window.partitionBy())).alias("before"))
+    extra = rows.join(ends, "place").select(F.col("before").alias("range"), "id", "text", "place", F.lit(True).alias("extra"))
+    extra = extra.dropDuplicates(["range"])
+    both = rows.withColumn("extra", F.lit(False)).union(extra)
+    return both.repartition("range").sortWithinPartitions("range", "extra", "place").select("range", "id", "text", "extra")
+
+
+def edited(text: str, other: str) -> str:
+    """The text with its last third replaced by as much of the beginning of another one."""
+    third = len(text) // 3
+    return text[: len(text) - third] + other[:third]
+
+
+def document_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest of every document, of an edited version of it, and how alike they and the next document are."""
+    docs = read_table(spark, folder, "documents")
+    shared = spark.sparkContext.broadcast(fit_ranks(docs))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: list[tuple] = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = part["text"].to_pylist()
+                own = digests(texts, shared.value)
+                rows = last + list(zip(part["id"].to_pylist(), texts, own, part["extra"].to_pylist()))
+                pairs = [(a, b) for a, b in zip(rows, rows[1:]) if not a[3]]
+                changed = [edited(a[1], b[1]) for a, b in pairs]
+                found = digests(changed, shared.value)
+                last = rows[-1:]
+                yield pa.RecordBatch.from_pylist([
+                    {
+                        "doc_id": a[0], "n_chars": len(a[1]), "edited_sha256": hashlib.sha256(text.encode("utf-8", "replace")).hexdigest(),
+                        "fingerprint": base64.b64encode(a[2]).decode(), "edited_fingerprint": base64.b64encode(digest).decode(),
+                        "near_edited": likeness(a[2], digest), "near_next": likeness(a[2], b[2]),
+                    }
+                    for (a, b), text, digest in zip(pairs, changed, found)
+                ], schema)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = pa.schema([("doc_id", pa.int32() if kind == "int" else pa.int64()), ("n_chars", pa.int64())]
+                       + [(x, pa.string()) for x in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+                       + [("near_edited", pa.float64()), ("near_next", pa.float64())])
+    columns = f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return with_successors(docs).mapInArrow(compare, columns)
