@@ -46,7 +46,7 @@ def signature(shingles: np.ndarray, counts: np.ndarray, registers: int = REGISTE
     low = 1
     while (more := counts > low).any():
         n = np.count_nonzero(more)
-        states.append(mixed(shingles[more] + np.uint64(low) * _STEP))
+        states.append(mixed(shingles[more] + np.array([low], np.uint64) * _STEP))
         lows.append(np.full(n, float(low)))
         highs.append(np.full(n, 2.0 * low))
         weights.append(counts[more])
