@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = edges.distinct()
         least = edges.groupBy("node").agg(F.min("component").alias("m"))
         joined = edges.join(least, "node")
-        edges = joined.select(F.explode(F.array(F.struct("node", "m"), F.struct("component", "m"))).alias("x"))
-        edges = edges.select(F.col("x.node").alias("node"), F.col("x.m").alias("component")).where("node != component").distinct().checkpoint()
+        edges = joined.select(F.explode(F.array("node", "component")).alias("node"), F.col("m").alias("component"))
+        edges = edges.where("node != component").distinct().checkpoint()
         before, state = state, _state(edges)
         if state == before:
             return edges
