@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions import birth_year, normalize_email, usable
-from riskstream.storage import ensure_rdd_checkpoint_dir
+from riskstream.operators.components import connected_components
 
 PROFILE_VALUES = ["customerName", "phone", "birthDay"]
 
@@ -147,54 +147,19 @@ def identity_edges(documents: DataFrame) -> DataFrame:
     ).where(F.col("email_norm").isNotNull() | F.col("phone").isNotNull()).distinct()
 
 
-def linked_identities(documents: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected groups of documents linked by a shared normalized email or phone.
+def linked_identities(documents: DataFrame) -> DataFrame:
+    """Connected groups of documents linked by a shared normalized email or phone, to any depth.
 
-    Graph: usable normalized emails and usable phones are vertices, and every
-    document joins its email to its phone. Components are found by min-label
-    propagation with DataFrame joins and aggregates: each round a phone takes
-    the least label of its emails and an email the least label of its phones.
-    Each round's labels are checkpointed to the shared checkpoint folder, so
-    lineage stays short and a lost executor recomputes at most one round. The
-    loop ends when a round changes no label (one count per round is the only
-    value returned to the driver).
+    Usable normalized emails and usable phones are the nodes of a graph, and every document
+    joins its email to its phone. A group is named by its least email.
     """
-    ensure_rdd_checkpoint_dir(documents.sparkSession)
     edges = identity_edges(documents)
-    links = edges.where(F.col("email_norm").isNotNull() & F.col("phone").isNotNull()).checkpoint()
-    labels = (
-        edges.where(F.col("email_norm").isNotNull())
-        .select("email_norm")
-        .distinct()
-        .withColumn("label", F.col("email_norm"))
+    email, phone = F.concat(F.lit("0"), "email_norm"), F.concat(F.lit("1"), "phone")  # emails sort before phones
+    groups = connected_components(edges.select(email.alias("email"), phone.alias("phone")))
+    emails = edges.where(F.col("email_norm").isNotNull()).select("email_norm", email.alias("node")).distinct()
+    labels = emails.join(groups, "node", "left").select(
+        "email_norm", F.substring(F.coalesce("component", "node"), 2, 2**31 - 1).alias("label")
     )
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        phone_labels = (
-            links.join(labels, "email_norm")
-            .groupBy("phone")
-            .agg(F.min("label").alias("phone_label"))
-        )
-        offered = (
-            links.join(phone_labels, "phone")
-            .groupBy("email_norm")
-            .agg(F.min("phone_label").alias("offer"))
-        )
-        updated = (
-            labels.join(offered, "email_norm", "left")
-            .select(
-                "email_norm",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "email_norm", F.col("label").alias("identity"), "group_size"

@@ -8,8 +8,6 @@ source, fail on lost offsets unless `fail_on_data_loss=False` is passed.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskstream.schemas import PROFILE_SNAPSHOT, TOPIC_COLUMNS, TOPIC_RECORD
@@ -44,15 +42,16 @@ def stream_topic_files(
 
     `path` is a folder of Parquet files, or a single `.parquet` file; a file
     stream needs a folder, so a single file is read as its folder filtered to
-    that file name. New files that appear later are picked up as new batches.
+    that file name. The path may lie on any file system that Spark reads. New files that appear later are picked up as new batches.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.getFileStatus(location).isDirectory():  # raises an error if nothing is there
+        path, _, name = path.rpartition("/")
         reader = reader.option("pathGlobFilter", name)
-        path = folder
     return reader.parquet(path).select(*TOPIC_COLUMNS)
 
 

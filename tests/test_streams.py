@@ -66,3 +66,17 @@ def test_republish_keeps_one_canonical_record_per_valid_record(spark, sf_mid):
         assert r.key == doc["customer"] == source.customer
         assert doc["score"] == pytest.approx(source.score)
         assert doc["riskDate"] == source.event_time.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+
+
+def test_folder_by_uri_streams_the_same_rows_as_by_path(spark, sf_small, tmp_path):
+    from riskstream.sources.topics import read_topic, stream_topic_files
+
+    folder = tmp_path / "risk_topic.parquet"
+    read_topic(spark, sf_small, "risk_topic").repartition(2).write.parquet(str(folder))
+    counts = []
+    for k, path in enumerate((str(folder), folder.as_uri())):
+        out, state = str(tmp_path / f"out{k}"), str(tmp_path / f"state{k}")
+        query = stream_topic_files(spark, path).writeStream.option("checkpointLocation", state).trigger(availableNow=True)
+        query.format("parquet").start(out).awaitTermination()
+        counts.append(spark.read.parquet(out).count())
+    assert counts[0] == counts[1] == read_topic(spark, sf_small, "risk_topic").count() > 0
