@@ -121,7 +121,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     key = F.unhex(F.md5(whole_text(text_col)))
     keyed = docs.select(F.col(id_col).alias("id"), key.alias("text_key"), F.col(text_col).alias("text"))
     distinct = keyed.groupBy("text_key").agg(F.min("id").alias("id"), F.first("text").alias("text"))
-    texts = written(distinct.withColumn("bands", text_bands("text")).where("bands is not null").withColumn("node", F.monotonically_increasing_id()), "near_duplicates")
+    # texts without words go after the write: a filter before it would compute all signatures twice
+    signed = distinct.withColumns({"bands": text_bands("text"), "node": F.monotonically_increasing_id()})
+    texts = written(signed, "near_duplicates").where("bands is not null")
 
     bands = texts.select("node", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
