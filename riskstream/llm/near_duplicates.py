@@ -8,9 +8,11 @@ register keeps the first one. Two texts agree in a register with the probability
 weighted Jaccard similarity. Only points up to a time by which all registers are full have
 to be made, so most shingles cost one comparison.
 
-Texts that agree in a band of registers meet. Each is compared with the first and the last
-text of its band, so that large groups make no more pairs than they have members, and
-pairs whose multisets overlap enough are linked. Linked texts form classes.
+Texts that agree in a band of registers meet, and so do those that agree in two neighbouring
+bands. Each is compared with the first and the last text that it meets there, so that large
+groups make no more pairs than they have members, and pairs whose multisets overlap enough
+are linked. Texts that only share a passage may come first in a band, but hardly ever agree
+in two, so near duplicates are found among many such texts as well. Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ LEAST_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
 
+#: About how many points are made at a time; bounds the memory that a batch of texts takes.
+BLOCK_POINTS = 1 << 18
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,56 +45,72 @@ def shingle_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingle_hashes(word_hashes(text)), return_counts=True)
 
 
-def signature(shingles: np.ndarray, counts: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
-    """For each register, a hash of the first point; `shingles` must not be empty."""
-    states, lows, highs, weights = [mixed(shingles)], [np.zeros(len(shingles))], [np.ones(len(shingles))], [counts]
+def signatures(texts: list[tuple[np.ndarray, np.ndarray]], registers: int = REGISTERS) -> np.ndarray:
+    """For each text and register, a hash of the first point.
+
+    A text is its distinct shingles, at least one, and how often each occurs. All texts are
+    worked on together, which saves most of numpy's cost for each call.
+    """
+    text = np.repeat(np.arange(len(texts)), [len(shingles) for shingles, _ in texts])
+    shingles, counts = (np.concatenate(x) for x in zip(*texts))
+    processes = [(mixed(shingles), np.zeros(len(text)), np.ones(len(text)), counts, text)]
     low = 1
     while (more := counts > low).any():
         n = np.count_nonzero(more)
-        states.append(mixed(shingles[more] + np.array([low], np.uint64) * _STEP))
-        lows.append(np.full(n, float(low)))
-        highs.append(np.full(n, 2.0 * low))
-        weights.append(counts[more])
+        states = mixed(shingles[more] + np.array([low], np.uint64) * _STEP)
+        processes.append((states, np.full(n, float(low)), np.full(n, float(low)), counts[more], text[more]))
         low *= 2
-    processes = [np.concatenate(x) for x in (states, lows, highs, weights)]
-    until = (np.log(registers) + 3) * registers / counts.sum()
-    while True:
+    processes = [np.concatenate(x) for x in zip(*processes)]
+    until = (np.log(registers) + 3) * registers / np.bincount(text, counts)
+    found = np.zeros(len(texts) * registers, np.uint64)
+    while len(processes[0]):
         times, places, points = _points(*processes, until, registers)
-        order = np.argsort(-times, kind="stable")
-        found = np.zeros(registers, np.uint64)
-        full = np.zeros(registers, bool)
+        order = np.argsort(-times)
         found[places[order]] = points[order]  # the earliest is written last
+        full = np.zeros(len(found), bool)
         full[places] = True
-        if full.all():
-            return found
+        lacking = ~full.reshape(-1, registers).all(axis=1)
+        processes = [x[lacking[processes[-1]]] for x in processes]
         until *= 2
+    return found.reshape(-1, registers)
 
 
-def _points(state, low, high, weight, until: float, registers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Times, registers and hashes of all points up to a time whose weight isn't over that of their shingle."""
-    time, found = np.zeros(len(state)), []
+def _points(state, low, width, weight, text, until: np.ndarray, registers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Times, places and hashes of all points up to the time of their text whose weight isn't over that of their shingle."""
+    time, end, found = np.zeros(len(state)), until[text], []
     while len(state):
         state = state + _STEP
         draw = mixed(state)
-        time = time - np.log1p(-((draw >> np.uint64(11)) * 2.0**-53)) / (high - low)
-        go_on = time <= until
-        state, time, low, high, weight = state[go_on], time[go_on], low[go_on], high[go_on], weight[go_on]
+        time = time - np.log1p(-((draw >> np.uint64(11)) * 2.0**-53)) / width
+        go_on = np.flatnonzero(time <= end)
+        state, time, low, width, weight, text, end = (x[go_on] for x in (state, time, low, width, weight, text, end))
         point = mixed(draw[go_on] ^ _STEP)
-        counts = low + (point & np.uint64(0xFFFFFFFF)) * 2.0**-32 * (high - low) < weight
-        found.append((time[counts], (((point >> np.uint64(32)) * np.uint64(registers)) >> np.uint64(32))[counts], point[counts]))
+        counts = low + (point & np.uint64(0xFFFFFFFF)) * 2.0**-32 * width < weight
+        register = ((point >> np.uint64(32)) * np.uint64(registers)) >> np.uint64(32)
+        found.append((time[counts], (text * registers + register.astype(np.int64))[counts], point[counts]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def band_hashes(text: str | None) -> list[int] | None:
-    """One hash for each band of a text's signature, or null without words."""
-    shingles, counts = shingle_counts(text)
-    if not len(shingles):
-        return None
-    rows = signature(shingles, counts).reshape(BANDS, BAND_REGISTERS)
-    sums = np.arange(BANDS, dtype=np.uint64)
-    for k in range(BAND_REGISTERS):
-        sums = mixed(sums * _STEP + rows[:, k])
-    return sums.view(np.int64).tolist()
+def band_hashes(texts: list[str | None]) -> list[list[int] | None]:
+    """For each text one hash for every band and one for every two neighbouring bands, or null without words."""
+    found: list[list[int] | None] = [None] * len(texts)
+    block: list[tuple] = []
+    size = 0
+    for k, text in enumerate([*texts, None]):
+        counted = shingle_counts(text)
+        if len(counted[0]):
+            block.append((k, counted))
+            size += len(counted[0]) + 8 * REGISTERS
+        if block and (k == len(texts) or size > BLOCK_POINTS):
+            rows = signatures([x for _, x in block]).reshape(-1, BANDS, BAND_REGISTERS)
+            sums = np.arange(BANDS, dtype=np.uint64)
+            for n in range(BAND_REGISTERS):
+                sums = mixed(sums * _STEP + rows[:, :, n])
+            both = mixed(sums * _STEP + np.roll(sums, 1, axis=1))
+            for (number, _), hashes in zip(block, np.concatenate([sums, both], axis=1).view(np.int64).tolist()):
+                found[number] = hashes
+            block, size = [], 0
+    return found
 
 
 def similarity(one: str | None, other: str | None) -> float:
@@ -103,7 +124,7 @@ def similarity(one: str | None, other: str | None) -> float:
 @F.arrow_udf(ArrayType(LongType()))
 def text_bands(texts: pa.Array) -> pa.Array:
     """The band hashes of a text column."""
-    return pa.array([band_hashes(x.as_py()) for x in texts], pa.list_(pa.int64()))
+    return pa.array(band_hashes(texts.to_pylist()), pa.list_(pa.int64()))
 
 
 @F.arrow_udf(DoubleType())

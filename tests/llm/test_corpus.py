@@ -64,8 +64,9 @@ def test_near_duplicates_and_copies_share_a_class(spark):
 def test_signatures_estimate_weighted_similarity():
     shingles = np.arange(1, 101, dtype=np.uint64)
     a, b = np.full(100, 6), np.where(np.arange(100) < 50, 6, 3)  # similarity 450 / 600
-    same = near_duplicates.signature(shingles, a, 4000) == near_duplicates.signature(shingles, b, 4000)
-    assert same.mean() == pytest.approx(0.75, abs=0.03)
+    one, other = near_duplicates.signatures([(shingles, a), (shingles, b)], 4000)
+    assert (one == other).mean() == pytest.approx(0.75, abs=0.03)
+    assert (near_duplicates.signatures([(shingles, b)], 4000) == other).all()
 
 
 def test_reordered_benchmark_passages_are_found(spark):
