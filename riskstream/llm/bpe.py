@@ -208,8 +208,13 @@ class TokenAutomaton:
         return b"".join([*map(self._words.__getitem__, self.split(first)), *map(self._chunks.__getitem__, chunks)])
 
     def decode(self, ids: bytes) -> str:
-        """The text whose tokens have these ids; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+        """The text whose tokens have these ids."""
+        return joined_labels(self.labels, ids)
+
+
+def joined_labels(labels: dict[int, bytes], ids: bytes) -> str:
+    """The labels of these ids one after another as text; bytes that aren't UTF-8 become U+FFFD."""
+    return b"".join(map(labels.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
 class _Remembered(dict):
@@ -255,12 +260,12 @@ def encode_texts(docs: DataFrame, automaton: TokenAutomaton, id_col: str = "doc_
 
 def decode_ids(encoded: DataFrame, automaton: TokenAutomaton) -> DataFrame:
     """Add `decoded`, the text that the column `ids` stands for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(automaton)
+    shared = encoded.sparkSession.sparkContext.broadcast(automaton.labels)  # without the tables that only encoding needs
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.array([shared.value.decode(x.as_py()) for x in ids], pa.string())
+            yield pa.array([joined_labels(shared.value, x.as_py()) for x in ids], pa.string())
 
     return encoded.withColumn("decoded", decode("ids"))
 
