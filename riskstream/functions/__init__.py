@@ -7,8 +7,9 @@ streams, and stays inside whole-stage code generation (no Python UDFs).
 from riskstream.functions.codecs import (
     as_text,
     decode_base64_strict,
-    is_json_object,
+    json_object,
     keyed_json,
+    utf8_text,
 )
 from riskstream.functions.text import birth_year, normalize_email, strip_white_space, usable
 from riskstream.functions.time import (
@@ -23,12 +24,13 @@ __all__ = [
     "birth_year",
     "decode_base64_strict",
     "hour_start",
-    "is_json_object",
     "iso_instant",
+    "json_object",
     "keyed_json",
     "normalize_email",
     "seconds_between",
     "strip_white_space",
     "usable",
     "utc_date",
+    "utf8_text",
 ]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Standard base64 alphabet, with at most two padding characters at the end.
 # Spark's decoder skips stray spaces, so the alphabet is checked first.
-_BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def as_text(col: Column | str) -> Column:
@@ -15,13 +16,22 @@ def as_text(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object; false for other JSON, broken text or null.
+def utf8_text(data: Column | str) -> Column:
+    """Bytes as text when they are valid UTF-8, else null."""
+    return F.try_validate_utf8(as_text(data))
 
-    `json_object_keys` returns null for anything that is not an object, so this
-    tells a truncated record apart from one whose fields merely failed to convert.
+
+def json_object(text: Column, schema: StructType) -> Column:
+    """The fields of a JSON object; null for other JSON, broken text or null.
+
+    The text is parsed once, as a member of an outer object that has a mark after it. Where
+    the text breaks off or goes on after its end, the parser doesn't meet the mark. Single
+    quotes and numbers such as NaN aren't JSON.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    outer = StructType().add("object", schema).add("end", "integer")
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"end":1}')), outer, options)
+    return F.get(F.filter(F.array(parsed), lambda x: x["end"] == 1), 0)["object"]
 
 
 def decode_base64_strict(text: Column) -> Column:

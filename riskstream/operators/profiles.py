@@ -13,50 +13,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.functions import (
-    as_text,
     birth_year,
     decode_base64_strict,
-    is_json_object,
+    json_object,
+    utf8_text,
 )
 from riskstream.operators.plan import parse_once
-from riskstream.schemas import CHANGE_ENVELOPE, CUSTOMER_DOCUMENT, PROFILE_FIELDS
+from riskstream.schemas import CHANGE_ENVELOPE, CUSTOMER_DOCUMENT, PROFILE_FIELDS, SET_ENTRY
 
 
-def _utf8_text(data: Column) -> Column:
-    """Bytes as text when they are valid UTF-8, else null."""
-    return F.try_validate_utf8(data.cast("string"))
+def _first_entry() -> Column:
+    """Entry 0 of the envelope in `_env`; later entries aren't parsed."""
+    return json_object(F.get("_env.zSetEntries", F.lit(0)), SET_ENTRY)
 
 
 def envelope_steps(records: DataFrame) -> DataFrame:
-    """Adds `_text`, `_is_envelope`, `_env` and the decoded first-entry columns."""
-    text = as_text("value")
-    decoded = records.withColumn("_text", text)
-    decoded = decoded.withColumn("_is_envelope", is_json_object(F.col("_text")))
-    decoded = decoded.withColumn(
-        "_env", F.when(F.col("_is_envelope"), F.from_json(F.col("_text"), CHANGE_ENVELOPE))
-    )
-    entries = F.col("_env.zSetEntries")
-    decoded = decoded.withColumn("_first", F.get(entries, 0))
-    decoded = decoded.withColumn("_doc_bytes", decode_base64_strict(F.col("_first.element")))
-    decoded = decoded.withColumn("_doc_text", _utf8_text(F.col("_doc_bytes")))
-    decoded = decoded.withColumn("_is_document", is_json_object(F.col("_doc_text")))
-    return decoded
+    """Adds the envelope `_env`, the bytes in its first entry `_doc_bytes`, and the document `_doc` that they hold."""
+    decoded = records.withColumn("_env", json_object(utf8_text("value"), CHANGE_ENVELOPE))
+    decoded = decoded.withColumn("_element", _first_entry().getField("element"))
+    decoded = decoded.withColumn("_doc_bytes", decode_base64_strict(F.col("_element")))
+    return decoded.withColumn("_doc", json_object(utf8_text(F.col("_doc_bytes")), CUSTOMER_DOCUMENT))
 
 
 def set_key_text(envelope_key: Column) -> Column:
     """The envelope's store key decoded from base64 to text; null if missing or invalid."""
-    return _utf8_text(decode_base64_strict(envelope_key))
+    return utf8_text(decode_base64_strict(envelope_key))
 
 
 def decode_change_envelopes(records: DataFrame) -> DataFrame:
     """Flat envelope columns for every change record whose value is a JSON object."""
-    env = records.withColumn("_text", as_text("value"))
-    env = env.withColumn("_is_envelope", is_json_object(F.col("_text")))
-    env = env.withColumn("_env", F.when(F.col("_is_envelope"), F.from_json(F.col("_text"), CHANGE_ENVELOPE)))
+    env = records.withColumn("_env", json_object(utf8_text("value"), CHANGE_ENVELOPE)).withColumn("_first", _first_entry())
     entries = F.col("_env.zSetEntries")
-    first = F.get(entries, 0)
     flat = parse_once(env.select(
-        "_is_envelope",
+        F.col("_env").isNotNull().alias("_is_envelope"),
         "partition",
         "offset",
         F.col("_env.key").alias("envelope_key"),
@@ -65,8 +54,8 @@ def decode_change_envelopes(records: DataFrame) -> DataFrame:
         F.col("_env.Ch").alias("ch"),
         F.col("_env.Incr").alias("incr"),
         F.when(entries.isNotNull(), F.size(entries)).alias("entry_count"),
-        first.getField("element").alias("first_element"),
-        first.getField("Score").alias("first_score"),
+        F.col("_first.element").alias("first_element"),
+        F.col("_first.Score").alias("first_score"),
     ))
     return flat.where(F.col("_is_envelope")).drop("_is_envelope")
 
@@ -79,9 +68,6 @@ def decode_customer_profiles(records: DataFrame) -> DataFrame:
     There is no filter on null fields.
     """
     decoded = envelope_steps(records)
-    decoded = decoded.withColumn(
-        "_doc", F.when(F.col("_is_document"), F.from_json(F.col("_doc_text"), CUSTOMER_DOCUMENT))
-    )
     flat = parse_once(
         decoded.select(
             "partition",
@@ -89,7 +75,7 @@ def decode_customer_profiles(records: DataFrame) -> DataFrame:
             "timestamp",
             set_key_text(F.col("_env.key")).alias("set_key"),
             *[F.col(f"_doc.{name}").alias(name) for name in PROFILE_FIELDS],
-            F.col("_is_document"),
+            F.col("_doc").isNotNull().alias("_is_document"),
         )
     )
     return flat.where(F.col("_is_document")).drop("_is_document")
@@ -118,9 +104,9 @@ def snapshot_customer_profiles(snapshot: DataFrame) -> DataFrame:
     Members that are not JSON objects give no row. `member` is kept so callers
     can break ties between several documents of one email.
     """
-    docs = snapshot.where(
-        (F.col("set_key") == "Customer") & is_json_object(F.col("member"))
-    ).withColumn("_doc", F.from_json(F.col("member"), CUSTOMER_DOCUMENT))
+    members = snapshot.where(F.col("set_key") == "Customer")
+    docs = parse_once(members.select("score", "member", json_object(F.col("member"), CUSTOMER_DOCUMENT).alias("_doc")))
+    docs = docs.where(F.col("_doc").isNotNull())
     return docs.select(
         F.col("_doc.email").alias("email"),
         F.col("_doc.customerName").alias("customerName"),

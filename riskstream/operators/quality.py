@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
-from riskstream.functions import as_text, is_json_object, iso_instant
+from riskstream.functions import iso_instant, json_object, utf8_text
 from riskstream.operators.profiles import envelope_steps, set_key_text
 
 # JSON value types, as Spark's variant names them, that count as numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 # Schema that reads the risk fields as JSON values, so their types can be checked.
-_RISK_VALUES = "customer variant, score variant, riskDate string"
+_RISK_VALUES = StructType().add("customer", VariantType()).add("score", VariantType()).add("riskDate", "string")
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -35,10 +36,7 @@ def label_risk_records(records: DataFrame) -> DataFrame:
     string or empty), bad_score (missing, null or not a JSON number), bad_time
     (riskDate is not an ISO-8601 instant with a zone), else ok.
     """
-    text = as_text("value")
-    decoded = records.withColumn("_text", text).withColumn(
-        "_v", F.from_json(F.col("_text"), _RISK_VALUES)
-    )
+    decoded = records.withColumn("_v", json_object(utf8_text("value"), _RISK_VALUES))
     customer_type = F.schema_of_variant(F.col("_v.customer"))
     score_type = F.schema_of_variant(F.col("_v.score"))
     customer = F.when(customer_type == "STRING", F.col("_v.customer").cast("string"))
@@ -51,12 +49,11 @@ def label_risk_records(records: DataFrame) -> DataFrame:
         score.alias("score"),
         F.col("_v.riskDate").alias("riskDate"),
         iso_instant(F.col("_v.riskDate")).alias("event_time"),
-        is_json_object(F.col("_text")).alias("_is_object"),
     )
     reason = _first_failure(
         [
             (F.col("value").isNull(), "null_value"),
-            (~F.col("_is_object"), "not_json"),
+            (F.col("_v").isNull(), "not_json"),
             (F.coalesce(F.col("customer") == "", F.lit(True)), "no_customer"),
             (F.col("score").isNull(), "bad_score"),
             (F.col("event_time").isNull(), "bad_time"),
@@ -88,16 +85,13 @@ def label_change_records(records: DataFrame) -> DataFrame:
     """
     decoded = envelope_steps(records)
     entries = F.col("_env.zSetEntries")
-    decoded = decoded.withColumn(
-        "_doc", F.when(F.col("_is_document"), F.from_json(F.col("_doc_text"), "email string, birthDay string"))
-    )
     reason = _first_failure(
         [
             (F.col("value").isNull(), "null_value"),
-            (~F.col("_is_envelope"), "bad_envelope"),
+            (F.col("_env").isNull(), "bad_envelope"),
             (F.coalesce(F.size(entries) == 0, F.lit(True)), "no_entries"),
             (F.col("_doc_bytes").isNull(), "bad_base64"),
-            (~F.col("_is_document"), "not_document"),
+            (F.col("_doc").isNull(), "not_document"),
             (F.col("_doc.email").isNull(), "no_email"),
             (F.col("_doc.birthDay").isNull(), "no_birthday"),
         ]
@@ -162,13 +156,11 @@ def route_by_set_key(records: DataFrame) -> DataFrame:
     A record is readable when its value is a JSON object; then `set_key` is the
     envelope's key decoded from base64 (null when missing or invalid).
     """
-    text = as_text("value")
-    readable = is_json_object(text)
-    env_key = F.from_json(text, "key string").getField("key")
-    return records.select(
-        "*",
-        readable.alias("readable"),
-        F.when(readable, set_key_text(env_key)).alias("set_key"),
+    decoded = records.withColumn("_env", json_object(utf8_text("value"), StructType().add("key", "string")))
+    return decoded.select(
+        *records.columns,
+        F.col("_env").isNotNull().alias("readable"),
+        set_key_text(F.col("_env.key")).alias("set_key"),
     )
 
 

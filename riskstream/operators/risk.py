@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskstream.functions import as_text, iso_instant
+from riskstream.functions import as_text, iso_instant, json_object, utf8_text
 from riskstream.operators.plan import parse_once
 from riskstream.schemas import RISK_EVENT
 
@@ -21,7 +21,7 @@ def records_as_text(records: DataFrame) -> DataFrame:
 
 
 def _decoded(records: DataFrame) -> DataFrame:
-    return records.withColumn("_event", F.from_json(as_text("value"), RISK_EVENT))
+    return records.withColumn("_event", json_object(utf8_text("value"), RISK_EVENT))
 
 
 def risk_scores(records: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def split_change_feed_by_set(spark: SparkSession, base_dir: str) -> DataFrame:
         "readable",
         "set_key",
         F.col("readable").alias("readable_folder"),
-        F.col("set_key").alias("set_folder"),
+        F.coalesce(F.concat(F.lit("set-"), "set_key"), F.lit("no-set")).alias("set_folder"),  # an empty key isn't a missing one
     )
     to_write.write.partitionBy("readable_folder", "set_folder").parquet(folder)
     written = spark.read.schema(to_write.schema).parquet(folder)

@@ -34,7 +34,8 @@ TOPIC_RECORD = StructType(
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 
-# One sorted-set member inside a change envelope. The envelope repeats its
+# One sorted-set member inside a change envelope. Entries stay text until one is read, so that
+# a broken entry doesn't spoil the others. The envelope repeats its
 # entries under a second, lower-case spelling ("zsetEntries" with "score");
 # only the "zSetEntries" copy is declared, so the other is ignored.
 SET_ENTRY = StructType(
@@ -51,7 +52,7 @@ CHANGE_ENVELOPE = StructType(
         StructField("existType", StringType()),
         StructField("Ch", BooleanType()),
         StructField("Incr", BooleanType()),
-        StructField("zSetEntries", ArrayType(SET_ENTRY)),
+        StructField("zSetEntries", ArrayType(StringType())),
     ]
 )
 

@@ -136,6 +136,28 @@ def test_risk_scores_decoding(spark):
     ]
 
 
+def test_only_complete_json_objects_in_utf8_are_events(spark):
+    # Made-up risk events with deliberate faults.
+    values = [
+        '{"customer":"a","score":"NaN"}', '{"customer":"a","score":"Infinity"}', ' {"customer":"a","score":1} ', "{}",
+        '{"customer":"a","score":NaN}', "{'customer':'a','score':1}", '{"customer":"a","score":1} x', '{"customer":"a","score":1}}',
+        b'{"customer":"\xff","score":1}', '[{"customer":"a","score":1}]', "null", '{"customer":"a","score":1',
+    ]
+    table = records(spark, values)
+    assert [tuple(r) for r in risk.risk_scores(table).collect()] == [("a", None), ("a", None), ("a", 1.0)] + [(None, None)] * 9
+    labels = [r.reason for r in quality.label_risk_records(table).orderBy("offset").collect()]
+    assert labels == ["bad_score", "bad_score", "bad_time", "no_customer"] + ["not_json"] * 8
+
+
+def test_only_the_first_entry_and_strict_base64_count(spark):
+    # Made-up envelopes with deliberate faults.
+    values = [envelope(b64(GOOD)).replace('}], "zset', '}, 5], "zset'), envelope(b64(GOOD) + "\n")]
+    assert "}, 5]" in values[0]
+    table = records(spark, values)
+    assert [tuple(r) for r in profiles.customer_birth_years(table).collect()] == [("ann@example.com", "1980")]
+    assert [r.reason for r in quality.label_change_records(table).orderBy("offset").collect()] == ["ok", "bad_base64"]
+
+
 def test_event_time_parsing(spark):
     dates = [
         "2026-02-01T00:00:06.329Z",
@@ -222,7 +244,7 @@ def test_decoding_plan_stays_in_the_jvm(spark):
     plan = profiles.customer_birth_years(records(spark, values))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     optimized = profiles.customer_birth_years(records(spark, values))._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count("from_json(") == 2
+    assert optimized.count("from_json(") == 3  # envelope, its first entry, document
 
 
 def test_stream_join_plans_as_symmetric_hash_join(spark, tmp_path):
