@@ -121,8 +121,8 @@ class TokenAutomaton:
         self._apart = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self._missing = _Remembered(self._missing_arcs)
         self._arcs = _Remembered(lambda before: _Remembered(partial(self.follows, before)))
-        self._words = _Remembered(lambda word: array("I", self.encode_word(word.encode("utf-8", "replace"))).tobytes())
-        self._chunks = _Remembered(lambda chunk: b"".join(map(self._words.__getitem__, self.split(" " + chunk))))
+        self._words = _Remembered(self._word_ids)
+        self._chunks = _Remembered(self._chunk_ids)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k in ("ids", "added", "labels", "place", "gadgets", "state")}
@@ -184,6 +184,14 @@ class TokenAutomaton:
                 return [ids[x] for x in path]
             arcs.append(self._arcs[token])
 
+    def _word_ids(self, word: str) -> bytes:
+        return array("I", self.encode_word(word.encode("utf-8", "replace"))).tobytes()
+
+    def _chunk_ids(self, chunk: str) -> bytes:
+        """The ids of a space and what follows it; one that is a single word is remembered only as a chunk."""
+        words = self.split(" " + chunk)
+        return self._word_ids(words[0]) if len(words) == 1 else b"".join(map(self._words.__getitem__, words))
+
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
         if len(self._chunks) + len(self._words) > REMEMBERED_WORDS:
