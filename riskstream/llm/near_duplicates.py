@@ -8,15 +8,19 @@ register keeps the first one. Two texts agree in a register with the probability
 weighted Jaccard similarity. Only points up to a time by which all registers are full have
 to be made, so most shingles cost one comparison.
 
-Texts that agree in a band of registers meet, and so do those that agree in two neighbouring
-bands. Each is compared with the first and the last text that it meets there, so that large
-groups make no more pairs than they have members, and pairs whose multisets overlap enough
-are linked. Texts that only share a passage may come first in a band, but hardly ever agree
-in two, so near duplicates are found among many such texts as well. Linked texts form classes.
+Texts that agree in a band of registers meet. Each is first compared with the first and the
+last text that it meets there, so that large groups of copies make no more pairs than they
+have members, and pairs whose multisets overlap enough are linked. Where texts that met are
+still in different classes, as happens among many texts that share a template, all links
+between those classes are found by a join on rare shingles: two texts can only overlap enough
+if the first shingle that they share, rarest first, comes early in both. Linked texts form
+classes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +41,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: About how many points are made at a time; bounds the memory that a batch of texts takes.
 BLOCK_POINTS = 1 << 18
 
+#: About how many texts tell which shingles are common. That only orders the shingles: any order finds the same links.
+SAMPLED_TEXTS = 20000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,7 +99,7 @@ def _points(state, low, width, weight, text, until: np.ndarray, registers: int)
 
 
 def band_hashes(texts: list[str | None]) -> list[list[int] | None]:
-    """For each text one hash for every band and one for every two neighbouring bands, or null without words."""
+    """For each text one hash for every band, or null without words."""
     found: list[list[int] | None] = [None] * len(texts)
     block: list[tuple] = []
     size = 0
@@ -106,8 +113,7 @@ def band_hashes(texts: list[str | None]) -> list[list[int] | None]:
             sums = np.arange(BANDS, dtype=np.uint64)
             for n in range(BAND_REGISTERS):
                 sums = mixed(sums * _STEP + rows[:, :, n])
-            both = mixed(sums * _STEP + np.roll(sums, 1, axis=1))
-            for (number, _), hashes in zip(block, np.concatenate([sums, both], axis=1).view(np.int64).tolist()):
+            for (number, _), hashes in zip(block, sums.view(np.int64).tolist()):
                 found[number] = hashes
             block, size = [], 0
     return found
@@ -133,6 +139,91 @@ def text_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array([similarity(a.as_py(), b.as_py()) for a, b in zip(one, other)], pa.float64())
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs of nodes whose texts are similar enough, each once."""
+    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    one, other = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return pairs.join(one, "a").join(other, "b").where(text_similarity("text_a", "text_b") >= least).select("a", "b")
+
+
+def _unsettled(texts: DataFrame, met: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts that met one of another component without being compared: `node`, `component`, `text`.
+
+    In groups of up to three, the first and the last have been compared with all others.
+    """
+    large = met.where("n > 3").select("band", "node").join(components, "node", "left")
+    large = large.select("band", "node", F.coalesce("component", "node").alias("component"))
+    parted = large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    nodes = large.join(parted.select("band"), "band").select("node", "component").distinct()
+    return nodes.join(texts.select("node", "text"), "node")
+
+
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts of a sample have, sorted, and how many have each."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_counts(text.as_py())[0].view(np.int64))], ["shingle"])
+
+    share = min(1.0, SAMPLED_TEXTS / max(1, texts.count()))
+    sample = texts.where(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
+    rows = sample.mapInArrow(distinct, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    shingles, counts = rows["shingle"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], counts[order]
+
+
+def rare_shingles(text: str, common: tuple[np.ndarray, np.ndarray], least: float) -> tuple[int, np.ndarray, np.ndarray]:
+    """The weight of a text, its rarest shingles, and for each the weight of it and all that are more common.
+
+    A text that is similar enough has at least one of these shingles.
+    """
+    shingles, counts = shingle_counts(text)
+    known, seen = common
+    rarity = np.zeros(len(shingles), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        rarity = np.where(known[at] == shingles, seen[at], 0)
+    order = np.lexsort((shingles, rarity))
+    rest = np.cumsum(counts[order][::-1])[::-1]
+    early = rest >= least * rest[0] - 1e-6
+    return int(rest[0]), shingles[order][early], rest[early]
+
+
+def _pairs_between_components(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of different components that can be similar enough: `a`, `b`.
+
+    The shared weight of two texts is at most what each has from their first common shingle on.
+    The lighter text of a similar pair has that shingle among even fewer. Of each shingle's
+    largest component, members are only paired with other components.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, component, text in zip(batch["node"].to_pylist(), batch["component"].to_pylist(), batch["text"]):
+                weight, shingles, rest = rare_shingles(text.as_py(), shared.value, least)
+                same = [pa.array(np.full(len(rest), x, np.int64)) for x in (node, component, weight)]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(shingles.view(np.int64)), pa.array(rest)], ["node", "component", "weight", "shingle", "rest"])
+
+    columns = "node long, component long, weight long, shingle long, rest long"
+    rows = written(texts.select("node", "component", "text").mapInArrow(rare, columns), "near_duplicates")
+    sizes = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("k"))
+    rows = written(rows.join(largest.where("k > 1").drop("k"), "shingle"), "near_duplicates")
+
+    needed = least / (1 + least)  # share of both weights together that similar texts have in common
+    light = rows.where(F.col("rest") >= 2 * needed * F.col("weight") - 1e-6).alias("a")
+    fits = F.expr("a.shingle = b.shingle and a.component != b.component and a.weight <= b.weight") & (
+        F.least("a.rest", "b.rest") >= needed * (F.col("a.weight") + F.col("b.weight")) - 1e-6
+    )
+    in_largest, others = F.col("component") == F.col("largest"), F.col("component") != F.col("largest")
+    found = [light.where(others).alias("a").join(rows.alias("b"), fits), light.where(in_largest).alias("a").join(rows.where(others).alias("b"), fits)]
+    one, other = (x.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")) for x in found)
+    return one.union(other)
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
     """All rows as the struct `row`, with `text_key` and `class_id`, the least id of their class.
 
@@ -147,13 +238,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = written(signed, "near_duplicates").where("bands is not null")
 
     bands = texts.select("node", F.explode("bands").alias("band"))
-    ends = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    pairs = bands.join(ends, "band").select(F.explode(F.array("first", "last")).alias("a"), F.col("node").alias("b"))
-    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    one, other = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    links = pairs.join(one, "a").join(other, "b").where(text_similarity("text_a", "text_b") >= least).select("a", "b")
+    ends = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("n > 1")
+    met = written(bands.join(ends, "band"), "near_duplicates")
+    pairs = met.select(F.explode(F.array("first", "last")).alias("a"), F.col("node").alias("b"))
+    components = connected_components(_linked(pairs, texts, least))
+    unsettled = written(_unsettled(texts, met, components), "near_duplicates")
+    if not unsettled.isEmpty():
+        pairs = _pairs_between_components(unsettled, least)
+        components = connected_components(components.union(_linked(pairs, unsettled, least)))
 
-    components = connected_components(links)
     grouped = texts.select("node", "text_key", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = grouped.groupBy("component").agg(F.min("id").alias("class_id"))
     classes = grouped.join(classes, "component").select("text_key", "class_id")

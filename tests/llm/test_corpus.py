@@ -61,6 +61,16 @@ def test_near_duplicates_and_copies_share_a_class(spark):
     assert dict(map(tuple, found)) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6}
 
 
+def test_near_duplicates_are_found_among_many_texts_with_one_template(spark):
+    template, texts = words(7, 304), []
+    for k in range(300):  # made-up texts: 0.75 alike by their template, and 0.81 within each pair
+        one, other = words(100 + k, 50), words(1000 + k, 36)
+        texts += [" ".join([*template, *one]), " ".join([*template, *one[:14], *other])]
+    assert near_duplicates.similarity(texts[0], texts[1]) > 0.8 > 0.76 > near_duplicates.similarity(texts[1], texts[2])
+    found = near_duplicates.near_duplicate_classes(table(spark, texts)).select("row.doc_id", "class_id").collect()
+    assert dict(map(tuple, found)) == {k: k - k % 2 for k in range(600)}
+
+
 def test_signatures_estimate_weighted_similarity():
     shingles = np.arange(1, 101, dtype=np.uint64)
     a, b = np.full(100, 6), np.where(np.arange(100) < 50, 6, 3)  # similarity 450 / 600
