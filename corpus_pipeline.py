@@ -16,6 +16,8 @@ from riskstream.llm.tables import read_table, written
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, as they have no letter."""
     model = language.fit_language_model(docs)
+    if not model.languages:  # no document is labelled
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.predicted_language(spark, model)["lang"] != language.UNDETERMINED)
 
 

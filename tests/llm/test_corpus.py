@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from riskstream.llm import bpe, lines, near_duplicates, pages, shards, surrogates, tiling
 from riskstream.llm.licences import NOTICES, PHRASES, NoticeAutomaton, words_of
 
@@ -53,6 +54,11 @@ def test_shards_hold_every_row_once_and_grow_into_the_new_one(spark, tmp_path):
     assert all(r.grown in (r.shard, 4) for r in rows)
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = table(spark, ["plain words", "слова", None, "", "12 - 3"]).selectExpr("*", "cast(null as string) lang")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
+
+
 def test_near_duplicates_and_copies_share_a_class(spark):
     one = words(3, 200)
     near = [*one[:100], "changed", *one[101:]]
