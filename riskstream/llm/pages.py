@@ -1,10 +1,12 @@
 """Main text of web pages, by the distribution of text over their lines.
 
 Markup is stripped so that each block of text is a line, and each element that is no part
-of an article (menus, adverts, forms) leaves a gap of empty lines. Text lengths are summed
-over sliding windows of lines. Where the sums surge from nothing, a stretch of text begins;
-where they dive to nothing, it ends. The stretches inside an article or main element are
-the text; on a page without one it is the longest stretch.
+of an article (menus, adverts, forms) leaves a gap of empty lines. What stands inside an
+article or main element is the text. On a page without one, text lengths without links are
+summed over sliding windows of lines. A stretch lasts as long as the sums don't dive below a
+low threshold, and every stretch in which they surge over a high one is text. So menus and
+link lists stay out whatever they are called, and an article that an advert interrupts keeps
+all its parts. Up to two short lines next to the text stay, as they may be its headings.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from riskstream.llm.tables import read_table
 #: Lines of one window; a gap is as long, so that no window reaches over it.
 WINDOW_LINES = 3
 
+#: Characters in a window at which text surges and dives. On pages with little text, half of the fullest window is a surge.
+SURGE, DIVE = 120, 40
+
 #: Elements that are never part of an article.
 LEFT_OUT = {"aside", "button", "footer", "form", "head", "header", "iframe", "nav", "noscript", "object", "select", "svg", "template"}
 
@@ -56,22 +61,27 @@ def _left_out(tag: str, attributes: str) -> bool:
     return any(word in LEFT_OUT_NAMES for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z0-9]+", names.lower()))
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The lines of a page, and whether each stands in an article or main element."""
+def page_lines(page: str) -> list[tuple[str, bool, int]]:
+    """The lines of a page, whether each stands in an article or main element, and its length without links."""
     last_end = {m[1].lower(): m.start() for m in _ENDS.finditer(page)}
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    at = depth = inside = 0
+    at = depth = inside = linked = 0
+    in_link = False
     skipped = ""  # the element that is being left out, and how many of its name are open
 
     def end_line() -> None:
+        nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, inside > 0))
+            lines.append((text, inside > 0, max(0, len(text) - linked)))
         parts.clear()
+        linked = 0
 
     for found in _MARKUP.finditer(page):
         if not skipped:
             parts.append(page[at : found.start()])
+            if in_link:
+                linked += len(" ".join(parts[-1].split()))
         at = found.end()
         tag = (found[3] or found[6] or "").lower()
         closing, attributes = found[2] or found[5], found[4] or found[7] or ""
@@ -83,37 +93,55 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 skipped = skipped if depth else ""
         elif not closing and last_end.get(tag, -1) > at - 1 and _left_out(tag, attributes):
             end_line()
-            lines += [("", False)] * WINDOW_LINES
+            lines += [("", False, 0)] * WINDOW_LINES
             skipped, depth = tag, 1
         elif tag not in INLINE:
             end_line()
             if tag in MAIN:
-                lines += [("", False)] * WINDOW_LINES
+                lines += [("", False, 0)] * WINDOW_LINES
                 inside = max(0, inside + (-1 if closing else 1))
         elif tag == "br":
             parts.append(" ")
+        elif tag == "a":
+            in_link = not closing and "href" in attributes.lower() and last_end.get(tag, -1) >= at
     if not skipped:
         parts.append(page[at:])
     end_line()
     return lines
 
 
+def text_stretches(lengths: list[int]) -> list[tuple[int, int]]:
+    """Where stretches of text begin and end among lines of these lengths: all lines of their windows."""
+    reach = WINDOW_LINES // 2
+    sums = [sum(lengths[max(0, k - reach) : k + reach + 1]) for k in range(len(lengths))]
+    surge = min(SURGE, max(sums, default=0) / 2)
+    dive = min(DIVE, surge)
+    stretches, start = [], None
+    for k, total in enumerate([*sums, 0]):
+        if total and total >= dive:
+            start = k if start is None else start
+        elif start is not None:
+            if max(sums[start:k]) >= surge:
+                stretches.append((max(start - reach, stretches[-1][1] if stretches else 0), min(k + reach, len(lengths))))
+            start = None
+    return stretches
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page, one line for each block; empty if it has none."""
     lines = page_lines(page or "")
-    lengths = [0] * (WINDOW_LINES - 1) + [len(text) for text, _ in lines] + [0] * WINDOW_LINES
-    stretches, start, total = [], None, 0
-    for end in range(WINDOW_LINES - 1, len(lengths)):  # a window ends in each line
-        total += lengths[end] - (lengths[end - WINDOW_LINES] if end >= WINDOW_LINES else 0)
-        if total and start is None:
-            start = end - WINDOW_LINES + 1
-        elif not total and start is not None:
-            stretches.append([x for x in lines[start : end - WINDOW_LINES + 1] if x[0]])
-            start = None
-    chosen = [x for x in stretches if any(inside for _, inside in x)]
-    if not chosen and stretches:
-        chosen = [max(stretches, key=lambda x: sum(len(text) for text, _ in x))]
-    return "\n".join(text for x in chosen for text, _ in x)
+    chosen = [text for text, inside, _ in lines if inside and text]
+    if not chosen:
+        lengths = [length for _, _, length in lines]
+        if not any(lengths):  # a page of nothing but links
+            lengths = [len(text) for text, _, _ in lines]
+        for start, end in text_stretches(lengths):
+            while not lengths[start]:  # links next to the text
+                start += 1
+            while not lengths[end - 1]:
+                end -= 1
+            chosen += [text for text, _, _ in lines[start:end] if text]
+    return "\n".join(chosen)
 
 
 @F.arrow_udf(StringType())

@@ -113,6 +113,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert pages.main_text(None) == pages.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_without_an_article_element_keeps_all_parts_and_no_link_lists():
+    one, two = (" ".join(words(k, 40)) for k in (8, 9))
+    menu = "".join(f"<div><a href='/{k}'>Section {k}</a></div>" for k in range(8))
+    page = f"<body>{menu}<div><h1>Title</h1><div>{one}</div><aside>Buy</aside><div>{two}</div><div>{one}</div></div>{menu}</body>"
+    assert pages.main_text(page) == f"Title\n{one}\n{two}\n{one}"
+    plain = "".join(f"<li>Item {k}</li>" for k in range(8))
+    assert pages.main_text(f"<ul>{plain}</ul><h1>Title</h1><h2>Part</h2><p>{one}</p>") == f"Title\nPart\n{one}"
+    assert pages.main_text("<p>Short page.</p>") == "Short page."
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_format():
     # made-up personal data
     text = "Mail ann.b7@corp.test or +1 (555) 010-2345, 10.1.2.3; Mrs Smith and Mrs Smith, card 4111 1111 1111 1111."
