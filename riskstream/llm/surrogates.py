@@ -1,7 +1,7 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
 Emails, phone and card numbers, network addresses, secrets, and names after a title are
-replaced. A surrogate is the original's place among all strings of its format, moved by a
+replaced; such a name is replaced wherever its text mentions it, with or without the title. A surrogate is the original's place among all strings of its format, moved by a
 keyed permutation: digits stay digits, vowels and consonants of each script stay such, and
 upper and lower case stay. So the same entity has the same surrogate everywhere, two
 entities never share one, and none is its own surrogate. This holds by construction, also
@@ -17,6 +17,7 @@ import math
 import re
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,11 +36,60 @@ ENTITIES = re.compile(
     r"|(?<![0-9A-Za-z])(?P<secret>[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
     r"|(?<![\d.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\d]|\.\d)"
     r"|(?<!\d)(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\d)"
-    r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4})(?!\d)"
-    r"|(?<=\bMr )(?P<mr>[^\W\d_]{2,})|(?<=\bMr\. )(?P<mr_>[^\W\d_]{2,})|(?<=\bMrs )(?P<mrs>[^\W\d_]{2,})"
-    r"|(?<=\bMrs\. )(?P<mrs_>[^\W\d_]{2,})|(?<=\bHerr )(?P<herr>[^\W\d_]{2,})|(?<=\bFrau )(?P<frau>[^\W\d_]{2,})"
+    r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\(?0\d{2,4}(?:\) ?|[ /-])\d{3,4}[ -]?\d{3,5})(?!\d)"
+    r"|(?<![0-9A-Za-z])(?P<prefix>AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|[spr]k[-_](?:live_|test_|proj-)?|eyJ)(?P<token>(?=[\w-]*\d)[\w-]{16,}(?:\.[\w-]+)*)"
+    r"|(?P<begin>-----BEGIN [A-Z ]*PRIVATE KEY-----)(?P<body>[^-]+)"
+    r"|(?P<label>(?:[Pp]ass(?:word|wd|phrase)|PASSWORD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Aa]pi[_-]?[Kk]ey|API_?KEY)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)"
+    r"(?P<value>(?=[^\s\"'<>,;]*\d)[^\s\"'<>,;]{6,})"
 )
 
+#: A title and what can be the name after it: words, initials, and particles such as "van der" between them.
+NAMED = regex.compile(
+    r"\b(?:Mr|Mrs|Herrn?|Frau)\b\.? (?:(?:Dr|Prof|Professor)\b\.? )*(?=((?:\p{Lu}\. ?)*(?:\p{Lu}['’])?[\p{L}\p{M}]{2,}(?:['’-][\p{L}\p{M}]+)*"
+    r"(?: (?:(?:van|von|vom|der|den|de|del|della|di|da|dos|du|la|le|zu|zur|bin|al|el) )*\p{Lu}(?:\.|[\p{L}\p{M}'’-]+))*))"
+)
+
+#: Words that end a name though they may begin with a capital letter. Right after a title only those in lower case and titles do.
+NO_NAMES = set(
+    "a an and are as at but by for from had has have he her his i if in is it its my of on or our said she that the their they this to was we were"
+    " who with you mr mrs ms dr aber als auf aus bei das dem den der des die ein eine er es frau für hat herr herrn ich ihr im ist mit"
+    " oder sie sind und von war wir zu".split()
+)
+TITLES = {"Mr", "Mrs", "Ms", "Dr", "Herr", "Herrn", "Frau"}
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def names_after_titles(text: str) -> set[str]:
+    """The words of all names that stand after a title somewhere in the text."""
+    names = set()
+    for found in NAMED.finditer(text):
+        for k, word in enumerate(_LETTERS.findall(found[1])):
+            capital = word[0].isupper()
+            if len(word) > 1 and word.lower() in NO_NAMES and capital == (k > 0) or word in TITLES:
+                break
+            if len(word) > 1 and (capital or k == 0):
+                names.add(word)
+    return names
+
+
+def _mentions(names: set[str]) -> re.Pattern:
+    """Finds these names, alone or together, also in capitals; initials before them count as part of them."""
+    # a name in lower case may be a common word elsewhere, so it counts only after its title
+    titled = "|".join(rf"(?<=\b{title} )" for title in ("Mr", r"Mr\.", "Mrs", r"Mrs\.", "Herr", "Herrn", "Frau"))
+    words = {form if form[0].isupper() else f"(?:{titled}){form}" for name in names for form in ((name, name.upper()) if name[0].isupper() else (name,))}
+    one = f"(?:{'|'.join(sorted(words, key=len, reverse=True))})(?![^\\W_])"
+    return re.compile(rf"(?<![^\W_])(?:[^\W\d_a-z]\. ?)*{one}(?:[ '’-](?:[^\W\d_a-z]\. )*{one})*")
+
+
+def _other_name(key: bytes, name: str) -> str:
+    """The surrogate of one word of a name, the same in capitals."""
+    if len(name) == 1:
+        return surrogate(key, name)
+    plain = name.capitalize() if name.isupper() else name
+    other = surrogate(key, plain[:-1]) + plain[-1]
+    return other.upper() if name.isupper() else other
+
 
 def _half(key: bytes, size: int, n: int, value: int, bits: int) -> int:
     digest = hmac.digest(key, f"{size},{n},{value}".encode(), "sha512")
@@ -86,7 +136,7 @@ def _check_digit(digits: str) -> str:
 
 def replaced(found: re.Match, key: bytes) -> str:
     """The surrogate of one entity."""
-    kind, text = found.lastgroup, found[0]
+    text = found[0]
     if found["email"]:
         return surrogate(key, text.lower()) + ".example"  # a domain that nobody can have
     if found["secret"]:
@@ -104,12 +154,31 @@ def replaced(found: re.Match, key: bytes) -> str:
     if found["phone"]:
         country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
         return country + surrogate(key + country.encode(), text[len(country) :])
-    return surrogate(key + kind.strip("_").encode(), text[:-1]) + text[-1]
+    kept, secret = next((found[x], found[y]) for x, y in (("prefix", "token"), ("begin", "body"), ("label", "value")) if found[x])
+    return kept + surrogate(key, secret)
 
 
 def without_personal_data(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with surrogates, and how many it has; null stays null."""
-    return ENTITIES.subn(lambda found: replaced(found, key), text) if text else (text, 0)
+    if not text:
+        return text, 0
+    names = names_after_titles(text)
+    if not names:
+        return ENTITIES.subn(lambda found: replaced(found, key), text)
+    mentions = _mentions(names)
+    parts, at, n = [], 0, 0
+
+    def renamed(found: re.Match) -> str:
+        return _LETTERS.sub(lambda word: _other_name(key + b"name", word[0]), found[0])
+
+    for found in [*ENTITIES.finditer(text), None]:
+        part, more = mentions.subn(renamed, text[at : found.start() if found else len(text)])
+        parts.append(part)
+        n += more
+        if found:
+            parts.append(replaced(found, key))
+            at, n = found.end(), n + 1
+    return "".join(parts), n
 
 
 def replace_personal_data(text: str | Column, key: bytes) -> Column:

@@ -134,3 +134,27 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_format():
     given = [surrogates.surrogate(b"key", x) for x in numbers]
     assert sorted(given) == numbers and all(a != b for a, b in zip(numbers, given))
     assert surrogates.without_personal_data(None, b"key") == (None, 0)
+
+
+def test_whole_names_are_replaced_wherever_they_are_mentioned():
+    # made-up persons
+    text = "Mr John Smith met Mrs. Anna-Lena van der Berg. Smith said that John knew BERG; Mr and Mrs Jones and the berg stay."
+    found, n = surrogates.without_personal_data(text, b"key")
+    assert not any(x in found for x in ("John", "Smith", "Anna", "Lena", "Berg", "BERG", "Jones"))
+    first, last = found.split()[1:3]
+    assert f". {last} said that {first} knew " in found and "; Mr and Mrs " in found and found.endswith(" and the berg stay.")
+    assert n == 7
+    assert "Will" not in surrogates.without_personal_data("Mr Will Smith is here. Will went.", b"key")[0]
+    assert surrogates.without_personal_data("The Smith said", b"key") == ("The Smith said", 0)
+
+
+def test_phone_numbers_and_secrets_of_common_formats_are_replaced():
+    # made-up numbers and credentials
+    for text, kept in [
+        ("555-123-4567", ""), ("1-800-555-0199", ""), ("030 1234567", ""), ("AKIA" + "ABCDEFGH12345678", "AKIA"), ("ghp_" + "aB3" * 12, "ghp_"),
+        ("password = hunter2hunter", "password = "), ('"api_key": "zx81-48k-ram"', '"api_key": "'),
+    ]:
+        found, n = surrogates.without_personal_data(f"Use {text} now", b"key")
+        assert n == 1 and text not in found and found.startswith(f"Use {kept}") and found.endswith(" now") and len(found) == len(text) + 8
+    plain = "On 2024-05-06 the password: none, 12 of 300 items"
+    assert surrogates.without_personal_data(plain, b"key") == (plain, 0)
