@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # Standard base64 alphabet, with at most two padding characters at the end.
 # Spark's decoder skips stray spaces, so the alphabet is checked first.
@@ -24,14 +24,16 @@ def utf8_text(data: Column | str) -> Column:
 def json_object(text: Column, schema: StructType) -> Column:
     """The fields of a JSON object; null for other JSON, broken text or null.
 
-    The text is parsed once, as a member of an outer object that has a mark after it. Where
-    the text breaks off or goes on after its end, the parser doesn't meet the mark. Single
-    quotes and numbers such as NaN aren't JSON.
+    The text is parsed once, as the first element of an array whose second one holds a hash of
+    the text. Where the text breaks off or goes on after its end, the parser doesn't find just
+    these two. Single quotes and numbers such as NaN aren't JSON.
     """
-    outer = StructType().add("object", schema).add("end", "integer")
+    mark = F.xxhash64(text)
+    elements = ArrayType(StructType([*schema.fields, StructField("_end", LongType())]))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"end":1}')), outer, options)
-    return F.get(F.filter(F.array(parsed), lambda x: x["end"] == 1), 0)["object"]
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]")), elements, options)
+    whole = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & (x[1]["_end"] == mark) & x[0].isNotNull())
+    return F.get(F.transform(whole, lambda x: F.struct(*[x[0][name].alias(name) for name in schema.names])), 0)
 
 
 def decode_base64_strict(text: Column) -> Column:

@@ -142,11 +142,12 @@ def test_only_complete_json_objects_in_utf8_are_events(spark):
         '{"customer":"a","score":"NaN"}', '{"customer":"a","score":"Infinity"}', ' {"customer":"a","score":1} ', "{}",
         '{"customer":"a","score":NaN}', "{'customer':'a','score':1}", '{"customer":"a","score":1} x', '{"customer":"a","score":1}}',
         b'{"customer":"\xff","score":1}', '[{"customer":"a","score":1}]', "null", '{"customer":"a","score":1',
+        '{"customer":"a","score":1},"x":2', '{"customer":"a"},{"customer":"b"}', '{"customer":"a"},{"_end":1}] x', "", " ",
     ]
     table = records(spark, values)
-    assert [tuple(r) for r in risk.risk_scores(table).collect()] == [("a", None), ("a", None), ("a", 1.0)] + [(None, None)] * 9
+    assert [tuple(r) for r in risk.risk_scores(table).collect()] == [("a", None), ("a", None), ("a", 1.0)] + [(None, None)] * 14
     labels = [r.reason for r in quality.label_risk_records(table).orderBy("offset").collect()]
-    assert labels == ["bad_score", "bad_score", "bad_time", "no_customer"] + ["not_json"] * 8
+    assert labels == ["bad_score", "bad_score", "bad_time", "no_customer"] + ["not_json"] * 13
 
 
 def test_only_the_first_entry_and_strict_base64_count(spark):
