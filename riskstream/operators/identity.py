@@ -21,31 +21,32 @@ def _winner_order(source_rank: Column, updated_at: Column, partition: Column, of
     )
 
 
-def profile_documents(changes: DataFrame, snapshot_docs: DataFrame) -> DataFrame:
-    """Documents of both origins with non-null email and an ordering key for choosing a winner.
-
-    Change rows outrank snapshot rows; among changes the greatest record time,
-    then partition, then offset wins; among snapshot rows the greatest member text.
-    """
-    null_ts = F.lit(None).cast("timestamp")
-    null_int = F.lit(None).cast("int")
-    null_long = F.lit(None).cast("long")
-    null_text = F.lit(None).cast("string")
-    from_changes = changes.where(F.col("email").isNotNull()).select(
+def change_profile_documents(changes: DataFrame) -> DataFrame:
+    """Documents of the change feed with an email, and `_order`: the greatest record time wins, then partition, then offset."""
+    return changes.where(F.col("email").isNotNull()).select(
         "email",
         *PROFILE_VALUES,
         F.lit("change").alias("source"),
         F.col("timestamp").alias("updated_at"),
-        _winner_order(F.lit(1), F.col("timestamp"), F.col("partition"), F.col("offset"), null_text).alias("_order"),
+        _winner_order(F.lit(1), F.col("timestamp"), F.col("partition"), F.col("offset"), F.lit(None).cast("string")).alias("_order"),
     )
-    from_snapshot = snapshot_docs.where(F.col("email").isNotNull()).select(
+
+
+def snapshot_profile_documents(snapshot_docs: DataFrame) -> DataFrame:
+    """Documents of the snapshot with an email, and `_order`: they come after all changes, and the greatest member text wins."""
+    never = F.lit(None).cast("timestamp")
+    return snapshot_docs.where(F.col("email").isNotNull()).select(
         "email",
         *PROFILE_VALUES,
         F.lit("snapshot").alias("source"),
-        null_ts.alias("updated_at"),
-        _winner_order(F.lit(0), null_ts, null_int, null_long, F.col("member")).alias("_order"),
+        never.alias("updated_at"),
+        _winner_order(F.lit(0), never, F.lit(None).cast("int"), F.lit(None).cast("long"), F.col("member")).alias("_order"),
     )
-    return from_changes.unionByName(from_snapshot)
+
+
+def profile_documents(changes: DataFrame, snapshot_docs: DataFrame) -> DataFrame:
+    """Documents of both origins with non-null email and an ordering key for choosing a winner."""
+    return change_profile_documents(changes).unionByName(snapshot_profile_documents(snapshot_docs))
 
 
 def current_profiles(documents: DataFrame) -> DataFrame:
@@ -77,6 +78,22 @@ def snapshot_winners(snapshot_docs: DataFrame) -> DataFrame:
     return chosen.select("email", *[F.col(f"_w.{c}").alias(c) for c in PROFILE_VALUES])
 
 
+def dated_records(records: DataFrame) -> DataFrame:
+    """Profile records with `starts`, whether each starts a version of its email's profile, and that version's end, `valid_to`.
+
+    Records that repeat a version stay, as a late one may still come between them and the start. Versions
+    are those of `profile_history`.
+    """
+    key = ["timestamp", "partition", "offset"]
+    order = Window.partitionBy("email").orderBy(*key)
+    backwards = Window.partitionBy("email").orderBy(*[F.desc(x) for x in key]).rowsBetween(Window.unboundedPreceding, -1)
+    values = F.struct(*PROFILE_VALUES)
+    previous = F.lag(values).over(order)
+    marked = records.withColumn("starts", previous.isNull() | ~previous.eqNullSafe(values))
+    end = F.last(F.when(F.col("starts"), F.col("timestamp")), ignorenulls=True).over(backwards)
+    return marked.withColumn("valid_to", F.when(F.col("starts"), end))
+
+
 def profile_history(changes: DataFrame) -> DataFrame:
     """Every version of each email's profile from the change feed, with validity intervals.
 

@@ -60,6 +60,32 @@ def decode_change_envelopes(records: DataFrame) -> DataFrame:
     return flat.where(F.col("_is_envelope")).drop("_is_envelope")
 
 
+def changed_members(records: DataFrame) -> DataFrame:
+    """The set member that each change record writes: its place and time, `set_key`, `member` and `score`.
+
+    A member is any text, not just a customer document. Records without a set key, a score or a first
+    entry in valid base64 write none.
+    """
+    first = records.withColumn("_env", json_object(utf8_text("value"), CHANGE_ENVELOPE)).withColumn("_first", _first_entry())
+    members = parse_once(first.select(
+        "timestamp",
+        "partition",
+        "offset",
+        set_key_text(F.col("_env.key")).alias("set_key"),
+        utf8_text(decode_base64_strict(F.col("_first.element"))).alias("member"),
+        F.col("_first.Score").alias("score"),
+    ))
+    return members.where("set_key is not null and member is not null and score is not null")
+
+
+def rolled_snapshot(snapshot: DataFrame, members: DataFrame) -> DataFrame:
+    """A snapshot with changed members put in: every member of either once, with the score of its last change, if any."""
+    never = [F.lit(None).cast(t).alias(x) for x, t in (("timestamp", "timestamp"), ("partition", "int"), ("offset", "long"))]
+    rows = members.unionByName(snapshot.select("set_key", "member", "score", *never))
+    last = F.max_by("score", F.struct(F.col("timestamp").isNotNull(), "timestamp", "partition", "offset"))
+    return rows.groupBy("set_key", "member").agg(last.alias("score"))
+
+
 def decode_customer_profiles(records: DataFrame) -> DataFrame:
     """The customer document of each change record whose first entry decodes to a JSON object.
 

@@ -24,14 +24,15 @@ def _decoded(records: DataFrame) -> DataFrame:
     return records.withColumn("_event", json_object(utf8_text("value"), RISK_EVENT))
 
 
-def risk_scores(records: DataFrame) -> DataFrame:
-    """Customer and score of every risk record; nothing is dropped.
+def risk_scores(records: DataFrame, *coordinates: str) -> DataFrame:
+    """Customer and score of every risk record, after any record columns named; nothing is dropped.
 
     A null value or one that is not a JSON object gives a row of nulls; a quoted
     or missing score gives a null score while the customer survives.
     """
     return parse_once(
         _decoded(records).select(
+            *coordinates,
             F.col("_event.customer").alias("customer"),
             F.col("_event.score").alias("score"),
         )

@@ -37,6 +37,9 @@ risk_parsed AS (
   FROM risk_events
 )"""
 
+# Both deliveries of the risk topic in place of the first one; stands before RISK_EVENTS_CTE.
+BOTH_DELIVERIES_CTE = "risk_topic AS (SELECT * FROM main.risk_topic UNION ALL SELECT * FROM main.risk_topic_next)"
+
 # Strict base64 with optional padding, as bytes; null when invalid.
 _STRICT_BASE64 = r"""CASE WHEN regexp_matches({s}, '^[A-Za-z0-9+/]*={{0,2}}$')
        AND CASE WHEN {s} LIKE '%=' THEN length({s}) % 4 = 0 ELSE length({s}) % 4 <> 1 END

@@ -167,26 +167,6 @@ def late_risk_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_stream(spark, "late_risk_events", late_events_stream(spark, base_dir))
 
 
-def latest_risk_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest-score table kept up to date by a streaming aggregate, late events included.
-
-    The stream emits changed customers per micro-batch into an update log; the
-    table is the newest logged row per customer.
-    """
-    from riskstream.streaming.sinks import drain, start_update_log
-
-    folders = RunFolders.fresh(spark, "latest_risk_per_customer")
-    updates = stream_ops.latest_scores_updates(risk.parse_risk_events(risk_topic_stream(spark, base_dir)))
-    drain(start_update_log(updates, folders.output, folders.checkpoint))
-    logged = spark.read.schema(updates.schema).parquet(folders.output)
-    return stream_ops.current_latest_scores(logged)
-
-
-def distinct_risk_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch decoded risk events, each record once."""
-    return distinct_events(reports.events(spark, base_dir))
-
-
 # Reference SQL (DuckDB, over views named after the tables) for the results above.
 _DISTINCT = with_ctes(RISK_EVENTS_CTE) + r""",
 distinct_events AS (

@@ -33,6 +33,14 @@ def read_snapshot(spark: SparkSession, base_dir: str, name: str = "profile_snaps
     return read_table(spark, base_dir, name).select(*PROFILE_SNAPSHOT.fieldNames())
 
 
+def captures(base_dir: str, *names: str) -> str:
+    """One path for several captures of a topic, each the next delivery of it.
+
+    A job that is started again on its checkpoint with a further name goes on with just that delivery.
+    """
+    return f"{base_dir.rstrip('/')}/{{{','.join(names)}}}.parquet"
+
+
 def stream_topic_files(
     spark: SparkSession,
     path: str,
@@ -40,13 +48,15 @@ def stream_topic_files(
 ) -> DataFrame:
     """Stream a topic captured as Parquet files, in the topic record layout.
 
-    `path` is a folder of Parquet files, or a single `.parquet` file; a file
+    `path` is a folder of Parquet files, a single `.parquet` file, or a pattern as `captures` makes it; a file
     stream needs a folder, so a single file is read as its folder filtered to
     that file name. The path may lie on any file system that Spark reads. New files that appear later are picked up as new batches.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if "{" in path:
+        return reader.parquet(path).select(*TOPIC_COLUMNS)
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.getFileStatus(location).isDirectory():  # raises an error if nothing is there
@@ -88,3 +98,10 @@ def stream_kafka_topic(
     )
     return spark.readStream.format("kafka").options(**options).load().select(*TOPIC_COLUMNS)
 
+
+
+def stream_topic(spark: SparkSession, topic: str, brokers: str | None = None, fail_on_data_loss: bool = True) -> DataFrame:
+    """Stream a topic from its earliest record: a Kafka topic, or without brokers a path with its records."""
+    if brokers:
+        return stream_kafka_topic(spark, brokers, topic, fail_on_data_loss=fail_on_data_loss)
+    return stream_topic_files(spark, topic)

@@ -227,39 +227,3 @@ def score_jump_alerts(events: DataFrame, threshold: float = 15.0) -> DataFrame:
         "append",
         GroupStateTimeout.NoTimeout,
     )
-
-
-def latest_scores_updates(events: DataFrame) -> DataFrame:
-    """Streaming aggregate: per customer, the scored event that is latest so far.
-
-    Ordered by event time, then record time, partition and offset, so a late
-    event replaces the current one only if it is newer by that order. In update
-    mode each micro-batch emits the customers whose latest event changed; the
-    state holds one row per customer.
-    """
-    ordering = F.struct("event_time", "record_time", "partition", "offset")
-    kept = events.where(
-        F.col("customer").isNotNull() & F.col("score").isNotNull() & F.col("event_time").isNotNull()
-    )
-    return kept.groupBy("customer").agg(
-        F.max_by(F.struct("score", "event_time", "record_time", "partition", "offset"), ordering).alias("latest")
-    )
-
-
-def current_latest_scores(updates: DataFrame) -> DataFrame:
-    """The latest-score table from all emitted updates: the newest update per customer.
-
-    Taking the maximum again makes the table idempotent: a micro-batch written
-    twice after a retry, or updates read in any order, give the same table.
-    """
-    ordering = F.struct(
-        F.col("latest.event_time"), F.col("latest.record_time"), F.col("latest.partition"), F.col("latest.offset")
-    )
-    newest = updates.groupBy("customer").agg(F.max_by(F.col("latest"), ordering).alias("latest"))
-    return newest.select(
-        "customer",
-        F.col("latest.score").alias("score"),
-        F.col("latest.event_time").alias("event_time"),
-        F.col("latest.partition").alias("partition"),
-        F.col("latest.offset").alias("offset"),
-    )

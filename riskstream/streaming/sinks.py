@@ -7,9 +7,14 @@ loses nor repeats records in a folder sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskstream.kept_tables import KeptTable
+
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
@@ -72,23 +77,34 @@ def start_kafka_sink(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def start_topic_sink(keyed: DataFrame, topic: str, checkpoint: str, brokers: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Publish `key, value` rows to a Kafka topic, or without brokers to a folder of records."""
+    if brokers:
+        return start_kafka_sink(keyed, brokers, topic, checkpoint, available_now)
+    return start_folder_sink(keyed.select("key", "value"), topic, checkpoint, available_now=available_now)
+
+
+def start_batch_job(stream: DataFrame, job: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Call `job(rows, number)` for every batch of new rows. After a failure, the last batch may come again with its number."""
+    writer = stream.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, None).start()
+
+
 def start_console_sink(
-    stream: DataFrame,
-    checkpoint: str | None = None,
-    available_now: bool = False,
-    num_rows: int = 20,
-    truncate: bool = True,
+    stream: DataFrame, shown: KeptTable, checkpoint: str, available_now: bool = False, num_rows: int = 20, truncate: bool = True
 ) -> StreamingQuery:
-    """Print each micro-batch's new rows."""
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode("append")
-        .option("numRows", str(num_rows))
-        .option("truncate", "true" if truncate else "false")
-    )
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, None).start()
+    """Print each batch's new rows, at most `num_rows` of them, and keep all rows handed over in the table `shown`.
+
+    The table's part column is the batch number, so a batch that comes again replaces itself.
+    """
+
+    def hand_over(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            shown.replace(batch.withColumn(shown.part, F.lit(number)))
+            print(f"Batch {number}")
+            shown.read([number]).drop(shown.part).show(num_rows, truncate)
+
+    return start_batch_job(stream, hand_over, checkpoint, available_now)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -106,28 +122,3 @@ def read_folder(spark: SparkSession, path: str, stream: DataFrame, output_format
     is exactly the rows written once each.
     """
     return spark.read.schema(stream.schema).format(output_format).load(path)
-
-
-def start_update_log(
-    updates: DataFrame,
-    path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Append each micro-batch's changed aggregate rows (update mode) to Parquet files under `path`.
-
-    Readers fold the log with an idempotent reduction (for example the newest
-    row per key), so a batch written again after a retry changes nothing.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(path)
-
-    updates.sparkSession.createDataFrame([], updates.schema).write.mode("append").parquet(path)
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
-    return _trigger(writer, available_now, processing_time).start()

@@ -79,7 +79,7 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("change_topic", "risk_topic", "profile_snapshot", "customer", "events"):
+    for name in ("change_topic", "risk_topic", "risk_topic_next", "profile_snapshot", "customer", "events"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

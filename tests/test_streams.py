@@ -21,7 +21,6 @@ CASES = [
     ("time_bounded_risk_join", streams.time_bounded_risk_join, streams.TIME_BOUNDED_RISK_JOIN_SQL),
     ("late_risk_events", streams.late_risk_events, reports.LATE_RISK_EVENTS_SQL),
     ("risk_by_birth_year_deduped", streams.risk_by_birth_year_deduped, reports.RISK_BY_BIRTH_YEAR_DEDUPED_SQL),
-    ("latest_risk_per_customer", streams.latest_risk_per_customer, reports.LATEST_RISK_PER_CUSTOMER_SQL),
 ]
 
 
