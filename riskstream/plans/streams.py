@@ -2,22 +2,23 @@
 
 Jobs that publish records run as Structured Streaming queries into folder
 sinks (exactly once) under the session's checkpoint directory and return what
-was committed. Event-time aggregations (windows, sessions) are defined once in
-`riskstream.streaming.operators`; as streams they emit each window after the
-watermark closes it, and the reports below run the same operators over the
-whole topic at once, which gives their final values.
+was committed. Event-time jobs (windows, sessions, alerts) emit each result once, after the
+watermark has passed it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskstream.functions import birth_year
 from riskstream.operators import joins, profiles, risk
-from riskstream.operators.aggregates import distinct_events
-from riskstream.plans import reports
-from riskstream.plans.live import change_topic_stream, risk_topic_stream
+from riskstream.plans.live import RISK_TOPIC, change_topic_stream, risk_topic_stream
 from riskstream.plans.sql_fragments import CHANGE_DOCS_CTE, RISK_EVENTS_CTE, with_ctes
+from riskstream.sources import captures, stream_topic_files
+from riskstream.storage import run_folder
 from riskstream.streaming import operators as stream_ops
 from riskstream.streaming.runner import RunFolders, run_stream, run_to_folder
 
@@ -60,8 +61,6 @@ def publish_to_folders(spark: SparkSession, change_path: str, risk_path: str, fo
     keeps the files already read and the join state, so a later run on the same
     folders publishes only the pairs the new input completes.
     """
-    from riskstream.sources import stream_topic_files
-
     pairs = joins.pair_birth_years_with_scores(
         profiles.customer_birth_years(stream_topic_files(spark, change_path)),
         risk.risk_scores(stream_topic_files(spark, risk_path)),
@@ -92,21 +91,18 @@ def risk_by_birth_year_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_stream(spark, "risk_by_birth_year_deduped", risk_by_birth_year_deduped_stream(spark, base_dir))
 
 
-def time_bounded_risk_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def time_bounded_risk_join_stream(changes: DataFrame, events: DataFrame) -> DataFrame:
     """Streaming plan: pairs whose risk record is created within [-1 hour, +7 days] of the profile record."""
-    profiles_rows = profiles.decode_customer_profiles(change_topic_stream(spark, base_dir))
-    complete = profiles_rows.where(F.col("email").isNotNull() & F.col("birthDay").isNotNull()).select(
-        "email", F.substring_index("birthDay", "-", 1).alias("birthYear"), "timestamp"
-    )
-    scores = risk_topic_stream(spark, base_dir).select(
-        "timestamp", F.from_json(F.col("value").cast("string"), "customer string, score float").alias("_e")
-    ).select("timestamp", "_e.customer", "_e.score")
-    return stream_ops.bounded_pairs(complete, scores)
+    complete = profiles.decode_customer_profiles(changes).where("email is not null and birthDay is not null")
+    complete = complete.select("email", birth_year(F.col("birthDay")).alias("birthYear"), "timestamp")
+    return stream_ops.bounded_pairs(complete, risk.risk_scores(events, "timestamp"))
 
 
 def time_bounded_risk_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship join with state bounded by record time: scores within seven days after a profile."""
-    return run_stream(spark, "time_bounded_risk_join", time_bounded_risk_join_stream(spark, base_dir))
+    return run_stream(
+        spark, "time_bounded_risk_join", time_bounded_risk_join_stream(change_topic_stream(spark, base_dir), risk_topic_stream(spark, base_dir))
+    )
 
 
 def risk_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,45 +110,51 @@ def risk_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.parse_risk_events(stream_ops.dedupe_records(risk_topic_stream(spark, base_dir)))
 
 
-def risk_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts for score moves of fifteen points or more between a customer's consecutive events."""
-    alerts = stream_ops.score_jump_alerts(risk_events_stream(spark, base_dir))
-    return run_stream(spark, "risk_jump_alerts", alerts)
+def run_to_last_window(
+    spark: SparkSession, job: str, risk_topic: str, operator: Callable[[DataFrame], DataFrame], delay: str, on_time: bool = True,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """What an event-time operator gives for all records of a topic, run as a stream.
 
-
-def hourly_windows_stream(spark: SparkSession, base_dir: str, watermark: str = stream_ops.DEFAULT_EVENT_DELAY) -> DataFrame:
-    """Streaming plan: hourly windows of on-time events, each emitted once when closed."""
-    return stream_ops.windowed_scores(stream_ops.on_time_events(risk_events_stream(spark, base_dir)), watermark=watermark)
+    A stream only emits what can't change any more, and the last windows of a topic stay open as long as more may
+    come. So once all records are read, the job goes on with a row that is later than any event, and closes them.
+    """
+    folders, ends = RunFolders.fresh(spark, job), f"{run_folder(spark, job)}/ends"
+    last = stream_ops.end_of_events(spark)
+    for rows in (last.limit(0), last):
+        rows.write.mode("append").parquet(ends)
+        events = risk.parse_risk_events(stream_topic_files(spark, risk_topic, files_per_batch))
+        events = stream_ops.on_time_events(events) if on_time else events
+        dated = stream_ops.dated_events(events, delay, spark.readStream.schema(last.schema).parquet(ends))
+        found = run_to_folder(spark, operator(dated), folders)
+    return found
 
 
-def hourly_risk_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final hourly event counts and mean scores by event time, late events left out."""
-    kept = stream_ops.on_time_events(reports.distinct_events(spark, base_dir))
-    return stream_ops.windowed_scores(kept, watermark=None)
+def risk_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for score moves of fifteen points or more between a customer's consecutive events, late ones included."""
+    topic = captures(base_dir, RISK_TOPIC)
+    return run_to_last_window(spark, "risk_jump_alerts", topic, stream_ops.score_jump_alerts, stream_ops.ANY_EVENT_DELAY, on_time=False)
 
 
-def sliding_windows_stream(spark: SparkSession, base_dir: str, watermark: str = stream_ops.DEFAULT_EVENT_DELAY) -> DataFrame:
-    """Streaming plan: one-hour windows sliding every fifteen minutes."""
-    kept = stream_ops.on_time_events(risk_events_stream(spark, base_dir))
-    return stream_ops.windowed_scores(kept, "1 hour", "15 minutes", watermark=watermark)
+def hourly_risk_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly event counts and mean scores by event time, late events left out; each hour is emitted once."""
+    topic = captures(base_dir, RISK_TOPIC)
+    return run_to_last_window(spark, "hourly_risk_windows", topic, stream_ops.windowed_scores, stream_ops.DEFAULT_EVENT_DELAY)
 
 
 def sliding_risk_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final one-hour windows sliding every fifteen minutes, late events left out."""
-    kept = stream_ops.on_time_events(reports.distinct_events(spark, base_dir))
-    return stream_ops.windowed_scores(kept, "1 hour", "15 minutes", watermark=None)
+    """One-hour windows sliding every fifteen minutes, late events left out; each is emitted once."""
 
+    def windows(events: DataFrame) -> DataFrame:
+        return stream_ops.windowed_scores(events, "1 hour", "15 minutes")
 
-def sessions_stream(spark: SparkSession, base_dir: str, watermark: str = stream_ops.DEFAULT_EVENT_DELAY) -> DataFrame:
-    """Streaming plan: per-customer activity sessions closed by thirty minutes of silence."""
-    kept = stream_ops.on_time_events(risk_events_stream(spark, base_dir))
-    return stream_ops.activity_sessions(kept, watermark=watermark)
+    return run_to_last_window(spark, "sliding_risk_windows", captures(base_dir, RISK_TOPIC), windows, stream_ops.DEFAULT_EVENT_DELAY)
 
 
 def customer_risk_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final activity sessions per customer, late events left out."""
-    kept = stream_ops.on_time_events(reports.distinct_events(spark, base_dir))
-    return stream_ops.activity_sessions(kept, watermark=None)
+    """Activity sessions per customer, late events left out; each is emitted once, when nothing can extend it."""
+    topic = captures(base_dir, RISK_TOPIC)
+    return run_to_last_window(spark, "customer_risk_sessions", topic, stream_ops.activity_sessions, stream_ops.DEFAULT_EVENT_DELAY)
 
 
 def late_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:

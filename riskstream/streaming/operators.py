@@ -10,10 +10,11 @@ arrive and still count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -22,8 +23,15 @@ from riskstream.operators.aggregates import is_late
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
-# How far event times may run behind the newest one seen and still be counted.
+# How far event times may run behind the newest one seen and still be counted: on-time events, and all of them.
 DEFAULT_EVENT_DELAY = "6 hours"
+ANY_EVENT_DELAY = "4 days"
+
+# How far record times may run behind the newest one seen: some change records are written two days late.
+RECORD_DELAY = "3 days"
+
+DATED_EVENT = "topic string, partition int, offset long, record_time timestamp, event_time timestamp, customer string, score float"
+END_OF_EVENTS = datetime(2200, 1, 1, tzinfo=timezone.utc)
 
 
 def dedupe_records(records: DataFrame, retention: str | None = None) -> DataFrame:
@@ -75,22 +83,37 @@ def on_time_events(events: DataFrame) -> DataFrame:
     )
 
 
+def dated_events(events: DataFrame, delay: str, ends: DataFrame | None = None) -> DataFrame:
+    """Decoded events with an event time, each record once, and a watermark that runs `delay` behind the latest event.
+
+    Later operators give up what they hold of times before the watermark, and so does the removal of repeated
+    records. Events that arrive after the watermark has passed them are lost: `delay` must cover how late they come.
+    `ends` is a stream of `end_of_events` rows, which move the watermark past all events.
+    """
+    rows = events.where("event_time is not null").select(*[x.split()[0] for x in DATED_EVENT.split(", ")])
+    rows = rows.unionByName(ends) if ends is not None else rows
+    return rows.withWatermark("event_time", delay).dropDuplicates([*RECORD_KEY, "event_time"])
+
+
+def end_of_events(spark: SparkSession) -> DataFrame:
+    """One row that is later than all events; its own window never closes."""
+    return spark.createDataFrame([("", -1, -1, END_OF_EVENTS, END_OF_EVENTS, "", None)], DATED_EVENT)
+
+
 def windowed_scores(
     events: DataFrame,
     duration: str = "1 hour",
     slide: str | None = None,
-    watermark: str | None = DEFAULT_EVENT_DELAY,
 ) -> DataFrame:
     """Event counts, scored counts and mean score per event-time window.
 
-    Windows align to whole multiples of their slide in UTC. With a watermark,
+    Windows align to whole multiples of their slide in UTC. Of events with a watermark,
     each window is emitted once, after the watermark passes its end; the
     aggregation combines partially before the shuffle, so a busy window never
     gathers its raw rows into one task.
     """
-    source = events.withWatermark("event_time", watermark) if watermark else events
     window = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
-    grouped = source.groupBy(window.alias("w")).agg(
+    grouped = events.groupBy(window.alias("w")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count("score").alias("scored"),
         F.avg(F.col("score").cast("double")).alias("mean_score"),
@@ -107,17 +130,13 @@ def windowed_scores(
 def activity_sessions(
     events: DataFrame,
     gap: str = "30 minutes",
-    watermark: str | None = DEFAULT_EVENT_DELAY,
 ) -> DataFrame:
     """Per customer, maximal runs of events with consecutive gaps of at most `gap`.
 
-    session_end is the last event time plus the gap. With a watermark each
+    session_end is the last event time plus the gap. Of events with a watermark each
     session is emitted once, when no later event can extend it.
     """
-    source = events.where(F.col("customer").isNotNull())
-    if watermark:
-        source = source.withWatermark("event_time", watermark)
-    grouped = source.groupBy("customer", F.session_window("event_time", gap).alias("s")).agg(
+    grouped = events.where(F.col("customer").isNotNull()).groupBy("customer", F.session_window("event_time", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("events"),
         F.avg(F.col("score").cast("double")).alias("mean_score"),
     )
@@ -135,7 +154,7 @@ def bounded_pairs(
     scores: DataFrame,
     before: str = "1 hour",
     after: str = "7 days",
-    watermark: str | None = "1 day",
+    watermark: str | None = RECORD_DELAY,
 ) -> DataFrame:
     """Flagship pairs whose risk record time r lies within [p - before, p + after] of the profile record time p.
 
@@ -162,46 +181,39 @@ JUMP_OUTPUT = (
     "partition int, offset long, customer string, event_time timestamp, score float, "
     "previous_score float, change double"
 )
-JUMP_STATE = "event_time timestamp, record_time timestamp, partition int, offset long, score float"
-_ORDER = ["event_time", "record_time", "partition", "offset"]
+JUMP_STATE = "waiting binary, last_score double"
+#: An event that waits, in the order in which events follow each other.
+_EVENT = np.dtype([("event_time", "i8"), ("record_time", "i8"), ("partition", "i4"), ("offset", "i8"), ("score", "f4")])
 
 
 def _score_jumps(threshold: float):
-    def step(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        event_time = rows["event_time"].to_numpy(dtype="datetime64[us]")
-        record_time = rows["record_time"].to_numpy(dtype="datetime64[us]")
-        partition = rows["partition"].to_numpy(dtype="int64")
-        offset = rows["offset"].to_numpy(dtype="int64")
-        score = rows["score"].to_numpy(dtype="float64")
-        order = np.lexsort((offset, partition, record_time.view("int64"), event_time.view("int64")))
-        event_time, record_time = event_time[order], record_time[order]
-        partition, offset, score = partition[order], offset[order], score[order]
-        previous = np.empty_like(score)
-        previous[1:] = score[:-1]
-        previous[0] = float(state.get[4]) if state.exists else np.nan
-        change = score - previous
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, last = state.get if state.exists else (b"", np.nan)
+        parts = [np.frombuffer(waiting, _EVENT)]
+        for rows in batches:
+            part = np.empty(len(rows), _EVENT)
+            for name in ("event_time", "record_time"):
+                part[name] = rows[name].to_numpy("datetime64[us]").view("i8")
+            for name in ("partition", "offset", "score"):
+                part[name] = rows[name]
+            parts.append(part)
+        events = np.sort(np.concatenate(parts), order=_EVENT.names)
+        final, waiting = np.split(events, [np.searchsorted(events["event_time"], state.getCurrentWatermarkMs() * 1000, "right")])
+        score = final["score"].astype("f8")
+        previous = np.concatenate([[last], score])
+        state.update((waiting.tobytes(), float(previous[-1])))
+        if len(waiting):
+            state.setTimeoutTimestamp(int(waiting["event_time"][0]) // 1000 + 1)
+        change = score - previous[:-1]
         hit = np.abs(change) >= threshold
-        state.update(
-            (
-                pd.Timestamp(event_time[-1]).to_pydatetime(),
-                pd.Timestamp(record_time[-1]).to_pydatetime(),
-                int(partition[-1]),
-                int(offset[-1]),
-                float(score[-1]),
-            )
-        )
         yield pd.DataFrame(
             {
-                "partition": partition[hit].astype("int32"),
-                "offset": offset[hit],
+                "partition": final["partition"][hit],
+                "offset": final["offset"][hit],
                 "customer": key[0],
-                "event_time": event_time[hit],
-                "score": score[hit].astype("float32"),
-                "previous_score": previous[hit].astype("float32"),
+                "event_time": final["event_time"][hit].view("datetime64[us]"),
+                "score": final["score"][hit],
+                "previous_score": previous[:-1][hit].astype("f4"),
                 "change": change[hit],
             }
         )
@@ -212,18 +224,12 @@ def _score_jumps(threshold: float):
 def score_jump_alerts(events: DataFrame, threshold: float = 15.0) -> DataFrame:
     """Events whose score differs by at least `threshold` from the customer's previous event.
 
-    Per customer, events are ordered by event time, then record time,
-    partition and offset. The customer's last event is kept in state, so a
-    jump across micro-batches is still caught; only events arriving in a later
-    batch but ordered before that last event are compared out of order.
+    Per customer, events are ordered by event time, then record time, partition and offset. Each
+    event waits in state until the watermark of `events` has passed it, as no earlier one can come then.
+    So alerts don't depend on the order of arrival. Besides the waiting events, state holds a customer's last score. One
+    batch's events of a customer are sorted in memory; limit the records of a batch where a topic starts with a long history.
     """
-    scored = events.where(
-        F.col("customer").isNotNull() & F.col("score").isNotNull() & F.col("event_time").isNotNull()
-    ).select("customer", *_ORDER, "score")
+    scored = events.where("customer is not null and score is not null").select("customer", *_EVENT.names)
     return scored.groupBy("customer").applyInPandasWithState(
-        _score_jumps(threshold),
-        JUMP_OUTPUT,
-        JUMP_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
+        _score_jumps(threshold), JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

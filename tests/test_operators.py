@@ -307,7 +307,7 @@ def test_stream_windows_emit_closed_windows_once(spark, tmp_path):
     topic = records(spark, rows).withColumn("timestamp", F.to_timestamp(F.lit("2026-02-01 00:00:00")))
     topic.withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 0 SECONDS")).write.parquet(folder)
     kept = risk.parse_risk_events(stream_topic_files(spark, folder)).withColumn("record_time", F.col("event_time"))
-    windows = stream_ops.windowed_scores(stream_ops.on_time_events(kept), watermark="1 hour")
+    windows = stream_ops.windowed_scores(stream_ops.dated_events(stream_ops.on_time_events(kept), "1 hour"))
     folders = RunFolders(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "chk"))
     got = sorted((r.window_start.hour, r.events) for r in run_to_folder(spark, windows, folders).collect())
     assert got == [(0, 2), (1, 1)]

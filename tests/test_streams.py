@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import base64
 import json
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskstream.plans import live, reports, streams
+from riskstream.schemas import TOPIC_RECORD
+from riskstream.sources import read_topic, stream_topic_files
+from riskstream.streaming import operators as stream_ops
+from riskstream.streaming.runner import run_stream
 from tests.conftest import assert_same_rows, duckdb_rows, normalize
 
 CASES = [
@@ -68,8 +75,6 @@ def test_republish_keeps_one_canonical_record_per_valid_record(spark, sf_mid):
 
 
 def test_folder_by_uri_streams_the_same_rows_as_by_path(spark, sf_small, tmp_path):
-    from riskstream.sources.topics import read_topic, stream_topic_files
-
     folder = tmp_path / "risk_topic.parquet"
     read_topic(spark, sf_small, "risk_topic").repartition(2).write.parquet(str(folder))
     counts = []
@@ -79,3 +84,53 @@ def test_folder_by_uri_streams_the_same_rows_as_by_path(spark, sf_small, tmp_pat
         query.format("parquet").start(out).awaitTermination()
         counts.append(spark.read.parquet(out).count())
     assert counts[0] == counts[1] == read_topic(spark, sf_small, "risk_topic").count() > 0
+
+
+def delivered_in_parts(records, path: str, parts: int) -> None:
+    """Write a topic folder with one file for each stretch of record times; odd ones also repeat the last hour of the one before."""
+    seconds = F.unix_seconds("timestamp")
+    first, last = records.agg(F.min(seconds), F.max(seconds)).first()
+    for k in range(parts):
+        low, high = (first + n * (last + 1 - first) / parts for n in (k, k + 1))
+        records.where((seconds >= low - 3600 * (k % 2)) & (seconds < high)).coalesce(1).write.mode("append").parquet(path)
+
+
+@pytest.mark.parametrize(
+    "operator,delay,on_time,sql",
+    [
+        (stream_ops.score_jump_alerts, stream_ops.ANY_EVENT_DELAY, False, streams.RISK_JUMP_ALERTS_SQL),
+        (stream_ops.windowed_scores, stream_ops.DEFAULT_EVENT_DELAY, True, streams.HOURLY_RISK_WINDOWS_SQL),
+        (stream_ops.activity_sessions, stream_ops.DEFAULT_EVENT_DELAY, True, streams.CUSTOMER_RISK_SESSIONS_SQL),
+    ],
+    ids=["alerts", "windows", "sessions"],
+)
+def test_event_time_results_dont_depend_on_batches(spark, sf_small, tmp_path, operator, delay, on_time, sql):
+    topic = str(tmp_path / "topic")
+    delivered_in_parts(read_topic(spark, sf_small, "risk_topic"), topic, 5)
+    found = streams.run_to_last_window(spark, "batches", topic, operator, delay, on_time, files_per_batch=1)
+    assert_same_rows(found, sql, sf_small)
+
+
+def test_a_late_event_changes_the_alerts_as_if_it_had_come_in_time(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    # made-up events: the third one belongs between the others
+    for offset, (hour, score) in enumerate([(1, 10), (3, 30), (2, 60)]):
+        value = json.dumps({"customer": "c", "score": score, "riskDate": f"2026-02-01T0{hour}:00:00Z"}).encode()
+        row = (None, value, "t", 0, offset, datetime(2026, 2, 1, 4, tzinfo=timezone.utc), 0)
+        spark.createDataFrame([row], TOPIC_RECORD).coalesce(1).write.mode("append").parquet(topic)
+    found = streams.run_to_last_window(spark, "late", topic, stream_ops.score_jump_alerts, "1 day", on_time=False, files_per_batch=1)
+    assert sorted((r.offset, r.previous_score, r.change) for r in found.collect()) == [(1, 60.0, -30.0), (2, 10.0, 50.0)]
+
+
+def test_a_profile_two_days_late_keeps_its_pairs(spark, tmp_path):
+    document = json.dumps({"email": "c", "birthDay": "1980-01-01"}).encode()  # made-up profile
+    envelope = json.dumps({"key": "Qw==", "zSetEntries": [{"element": base64.b64encode(document).decode(), "Score": 0}]}).encode()
+    event = json.dumps({"customer": "c", "score": 1}).encode()
+    days = {"changes": [(10, envelope), (10, b"{}"), (8, envelope)], "events": [(9, event), (10, b"{}"), (11, event)]}
+    for name, records in days.items():
+        for offset, (day, value) in enumerate(records):
+            row = (None, value, "t", 0, offset, datetime(2026, 2, day, tzinfo=timezone.utc), 0)
+            spark.createDataFrame([row], TOPIC_RECORD).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+    changes, events = (stream_topic_files(spark, str(tmp_path / name), 1) for name in days)
+    found = run_stream(spark, "late_profiles", streams.time_bounded_risk_join_stream(changes, events)).collect()
+    assert sorted((r.profile_time.day, r.risk_time.day) for r in found) == [(8, 9), (8, 11), (10, 11)]
