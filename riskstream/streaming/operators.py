@@ -206,17 +206,18 @@ def _score_jumps(threshold: float):
             state.setTimeoutTimestamp(int(waiting["event_time"][0]) // 1000 + 1)
         change = score - previous[:-1]
         hit = np.abs(change) >= threshold
-        yield pd.DataFrame(
-            {
-                "partition": final["partition"][hit],
-                "offset": final["offset"][hit],
-                "customer": key[0],
-                "event_time": final["event_time"][hit].view("datetime64[us]"),
-                "score": final["score"][hit],
-                "previous_score": previous[:-1][hit].astype("f4"),
-                "change": change[hit],
-            }
-        )
+        if hit.any():
+            yield pd.DataFrame(
+                {
+                    "partition": final["partition"][hit],
+                    "offset": final["offset"][hit],
+                    "customer": key[0],
+                    "event_time": final["event_time"][hit].view("datetime64[us]"),
+                    "score": final["score"][hit],
+                    "previous_score": previous[:-1][hit].astype("f4"),
+                    "change": change[hit],
+                }
+            )
 
     return step
 
