@@ -36,9 +36,9 @@ def write_shuffled_shards(
     docs: DataFrame, path: str, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text",
     bucket_bytes: int = BUCKET_BYTES, seed: int = 9,
 ) -> DataFrame:
-    """Write all rows to `path`, a folder for each shard; return them as `row`, `shard` and `slot`.
+    """Write all rows to `path`, a folder for each shard; return them as `row`, `shard`, and `bucket` and `place` in it.
 
-    Slots number the rows of a shard from 0. Rows with equal or null ids share a shard, but
+    `numbered` turns the last two into slots, which number the rows of a shard from 0. Rows with equal or null ids share a shard, but
     not a bucket. A null text counts as empty. An empty table gives no rows.
     """
     total = docs.select(row_bytes(text_col).alias("size")).agg(F.sum("size")).first()[0] or 0
@@ -52,22 +52,21 @@ def write_shuffled_shards(
     shuffled.select("shard", "bucket", F.posexplode("rows").alias("place", "row")).write.partitionBy("shard").parquet(path)
 
     schema = scattered.select("bucket", F.lit(0).alias("place"), "row", "shard").schema
-    written = docs.sparkSession.read.schema(schema).parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def numbered(written: DataFrame) -> DataFrame:
+    """Shuffled rows with their `slot` in place of `bucket` and `place`. All other columns are moved once, so select them first."""
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     starts = starts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return written.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    joined = written.join(starts, ["shard", "bucket"])
+    return joined.withColumn("slot", F.col("start") + F.col("place")).drop("bucket", "place", "start")
 
 
 def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document stands after a global shuffle into shards, and where it would go with one shard more."""
-    placed = write_shuffled_shards(read_table(spark, folder, "documents"), run_folder(spark, "shards"))
-    return placed.select(
-        "row.doc_id",
-        row_bytes("row.text").alias("size"),
-        F.crc32(whole_text("row.text")).alias("text_crc32"),
-        F.lit("key").alias("law"),
-        "shard",
-        "slot",
-        shard_of("row.doc_id", SHARDS + 1).alias("grown_shard"),
-    )
+    written = write_shuffled_shards(read_table(spark, folder, "documents"), run_folder(spark, "shards"))
+    size, checksum = row_bytes("row.text").alias("size"), F.crc32(whole_text("row.text")).alias("text_crc32")
+    placed = numbered(written.select("row.doc_id", size, checksum, "shard", "bucket", "place"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", SHARDS + 1).alias("grown_shard"))
