@@ -216,11 +216,11 @@ def with_successors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     number = F.coalesce(F.floor((F.lit(high or 0) - F.col("id")) / width), F.floor(F.lit(((high or 0) - (low or 0)) / width)) + 1)
     order = F.struct(F.coalesce(-F.col("id"), F.lit(2**63 - 1)).alias("order"), F.md5("text").alias("hash"))
     rows = rows.select(number.alias("range"), "id", "text", order.alias("place"))
-    firsts = rows.groupBy("range").agg(F.min("place").alias("place"))
     before = Window.orderBy("range")  # over one row for each range
-    ends = firsts.select("place", F.coalesce(F.lag("range").over(before), F.max("range").over(Window.partitionBy())).alias("before"))
-    extra = rows.join(ends, "place").select(F.col("before").alias("range"), "id", "text", "place", F.lit(True).alias("extra"))
-    extra = extra.dropDuplicates(["range"])
+    ranges = rows.select("range").distinct()
+    ranges = ranges.select("range", F.coalesce(F.lag("range").over(before), F.max("range").over(Window.partitionBy())).alias("before"))
+    firsts = rows.groupBy("range").agg(F.min_by(F.struct("id", "text", "place"), "place").alias("first"))
+    extra = firsts.join(ranges, "range").select(F.col("before").alias("range"), "first.*", F.lit(True).alias("extra"))
     both = rows.withColumn("extra", F.lit(False)).union(extra)
     return both.repartition("range").sortWithinPartitions("range", "extra", "place").select("range", "id", "text", "extra")
 
