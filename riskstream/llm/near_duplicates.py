@@ -11,10 +11,11 @@ to be made, so most shingles cost one comparison.
 Texts that agree in a band of registers meet. Each is first compared with the first and the
 last text that it meets there, so that large groups of copies make no more pairs than they
 have members, and pairs whose multisets overlap enough are linked. Where texts that met are
-still in different classes, as happens among many texts that share a template, all links
-between those classes are found by a join on rare shingles: two texts can only overlap enough
-if the first shingle that they share, rarest first, comes early in both. Linked texts form
-classes.
+still in different classes, each is compared with its neighbours among those that agree with it
+in a second band, which are few but mostly similar. All links that are left between classes, as
+among many texts that share a template, are found by a join on rare shingles: two texts can only
+overlap enough if the first shingle that they share, rarest first, comes early in both. Linked
+texts form classes.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -38,6 +39,9 @@ LEAST_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
 
+#: With how many others each band is combined to find neighbours.
+SECOND_BANDS = 6
+
 #: About how many points are made at a time; bounds the memory that a batch of texts takes.
 BLOCK_POINTS = 1 << 18
 
@@ -146,16 +150,32 @@ def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(text_similarity("text_a", "text_b") >= least).select("a", "b")
 
 
-def _unsettled(texts: DataFrame, met: DataFrame, components: DataFrame) -> DataFrame:
-    """Texts that met one of another component without being compared: `node`, `component`, `text`.
+def _parted(met: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts that met one of another component without being compared, once for each such band: `band`, `node`, `component`.
 
     In groups of up to three, the first and the last have been compared with all others.
     """
     large = met.where("n > 3").select("band", "node").join(components, "node", "left")
     large = large.select("band", "node", F.coalesce("component", "node").alias("component"))
     parted = large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    nodes = large.join(parted.select("band"), "band").select("node", "component").distinct()
-    return nodes.join(texts.select("node", "text"), "node")
+    return large.join(parted.select("band"), "band")
+
+
+def _neighbours(parted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of texts of different components, next to each other among those that agree in two bands, in order of a third: `a`, `b`.
+
+    A text has at most two neighbours for each pair of bands, however many agree with it.
+    """
+    rows = parted.join(texts.select("node", "bands"), "node")
+    others = [F.element_at("bands", F.pmod(F.array_position("bands", F.col("band")) - 1 + k, F.lit(BANDS)).cast("int") + 1) for k in range(1, SECOND_BANDS + 2)]
+    rows = rows.select("band", "node", "component", *[x.alias(f"band_{k}") for k, x in enumerate(others)])
+    following = []
+    for k in range(SECOND_BANDS):
+        order = Window.partitionBy("band", f"band_{k}").orderBy(f"band_{k + 1}", "node")
+        following.append(F.lead(F.struct("node", "component")).over(order))
+    found = rows.select("node", "component", F.array(*following).alias("next"))
+    foreign = F.filter("next", lambda x: x["component"] != F.col("component"))
+    return found.select(F.col("node").alias("a"), F.explode(F.transform(foreign, lambda x: x["node"])).alias("b"))
 
 
 def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -242,9 +262,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     met = written(bands.join(ends, "band"), "near_duplicates")
     pairs = met.select(F.explode(F.array("first", "last")).alias("a"), F.col("node").alias("b"))
     components = connected_components(_linked(pairs, texts, least))
-    unsettled = written(_unsettled(texts, met, components), "near_duplicates")
-    if not unsettled.isEmpty():
-        pairs = _pairs_between_components(unsettled, least)
+    parted = written(_parted(met, components), "near_duplicates")
+    if not parted.isEmpty():
+        nodes = parted.select("node", "component").distinct()
+        unsettled = written(nodes.join(texts.select("node", "text", "bands"), "node"), "near_duplicates")
+        components = connected_components(components.union(_linked(_neighbours(parted, unsettled), unsettled, least)))
+        merged = unsettled.drop("component", "bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        pairs = _pairs_between_components(merged, least)
         components = connected_components(components.union(_linked(pairs, unsettled, least)))
 
     grouped = texts.select("node", "text_key", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

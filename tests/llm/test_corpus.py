@@ -46,7 +46,7 @@ def test_repeated_windows_keep_their_first_occurrence(spark):
 
 def test_shards_hold_every_row_once_and_grow_into_the_new_one(spark, tmp_path):
     docs = table(spark, [None, "", *["same"] * 50, *words(2, 100)])
-    placed = shards.write_shuffled_shards(docs, str(tmp_path / "out"), 4, bucket_bytes=100)
+    placed = shards.numbered(shards.write_shuffled_shards(docs, str(tmp_path / "out"), 4, bucket_bytes=100))
     rows = placed.select("row.doc_id", "shard", "slot", shards.shard_of("row.doc_id", 5).alias("grown")).collect()
     assert sorted(r.doc_id for r in rows) == list(range(152))
     for k in range(4):
