@@ -2,17 +2,21 @@
 
 Markup is stripped so that each block of text is a line, and each element that is no part
 of an article (menus, adverts, forms) leaves a gap of empty lines. What stands inside an
-article or main element is the text. On a page without one, text lengths without links are
-summed over sliding windows of lines. A stretch lasts as long as the sums don't dive below a
+article or main element is the text, but for windows of lines that hold nothing but links.
+On a page without one, text lengths without links are summed over sliding windows of lines. A stretch lasts as long as the sums don't dive below a
 low threshold, and every stretch in which they surge over a high one is text. So menus and
 link lists stay out whatever they are called, and an article that an advert interrupts keeps
 all its parts. Up to two short lines next to the text stay, as they may be its headings.
+
+Null and empty pages have an empty text. Time and memory grow in proportion to a page's
+length, also where its markup is broken.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +34,23 @@ SURGE, DIVE = 120, 40
 #: Elements that are never part of an article.
 LEFT_OUT = {"aside", "button", "footer", "form", "head", "header", "iframe", "nav", "noscript", "object", "select", "svg", "template"}
 
-#: Words in a class, id or role that mark an element as no part of an article.
+#: Names in a class, id or role that mark an element as no part of an article.
 LEFT_OUT_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsored", "subscribe",
 }
 
+#: Those that hold for article elements too, which readers' comments and teasers often are.
+LEFT_OUT_ARTICLES = {"ad", "ads", "advert", "advertisement", "comment", "comments", "promo", "related", "sponsored"}
+
+#: Words that such names are combined with, as in "site-header". Others, as in "has-sidebar", make a name of another meaning.
+LAYOUT_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "content", "fixed", "form", "global", "group", "inner",
+    "item", "left", "links", "list", "main", "page", "posts", "primary", "reader", "right", "secondary", "section", "site", "slot", "sticky",
+    "stories", "text", "thread", "top", "unit", "user", "widget", "wrap", "wrapper",
+}
+
 #: Elements that stand within a line.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -44,25 +58,34 @@ INLINE = {
 }
 MAIN = {"article", "main"}
 
+#: A tag ends at the first ">" outside its quoted values or, where those are broken, at the first of all.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>",
+    r"|<(/?)([a-z][^\s/>]*)((?:[^<>=]|=(?:\s*+(?:\"[^\"]*\"|'[^']*'))?+)*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _ENDS = re.compile(r"</([a-z][^\s/>]*)", re.IGNORECASE)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[^\W\d_]+")
 
 
 def _left_out(tag: str, attributes: str) -> bool:
     if tag in LEFT_OUT:
         return True
-    if not attributes or tag in MAIN or tag in ("html", "body"):
+    if not attributes or tag in ("html", "body", "main"):
         return False
-    return any(word in LEFT_OUT_NAMES for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z0-9]+", names.lower()))
+    marks = LEFT_OUT_ARTICLES if tag == "article" else LEFT_OUT_NAMES
+    for names in _NAMES.findall(attributes):
+        for name in names.strip("\"'").split():
+            words = {word.lower() for word in _WORDS.findall(name)}
+            if words & marks and words <= LEFT_OUT_NAMES | LAYOUT_WORDS:
+                return True
+    return False
 
 
 def page_lines(page: str) -> list[tuple[str, bool, int]]:
     """The lines of a page, whether each stands in an article or main element, and its length without links."""
+    page += ">"  # closes a tag that is cut off
     last_end = {m[1].lower(): m.start() for m in _ENDS.finditer(page)}
     lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
@@ -105,7 +128,7 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
         elif tag == "a":
             in_link = not closing and "href" in attributes.lower() and last_end.get(tag, -1) >= at
     if not skipped:
-        parts.append(page[at:])
+        parts.append(page[at:-1])
     end_line()
     return lines
 
@@ -130,7 +153,14 @@ def text_stretches(lengths: list[int]) -> list[tuple[int, int]]:
 def main_text(page: str | None) -> str:
     """The main text of a page, one line for each block; empty if it has none."""
     lines = page_lines(page or "")
-    chosen = [text for text, inside, _ in lines if inside and text]
+    article = [(text, length) for text, inside, length in lines if inside and text]
+    chosen = []
+    for has_text, run in groupby(article, lambda line: line[1] > 0):
+        found = [text for text, _ in run]
+        if has_text or len(found) < WINDOW_LINES:
+            chosen += found
+    if not chosen:
+        chosen = [text for text, _ in article]
     if not chosen:
         lengths = [length for _, _, length in lines]
         if not any(lengths):  # a page of nothing but links

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -113,6 +114,29 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert pages.main_text(None) == pages.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_keeps_elements_whose_names_only_mention_other_parts():
+    for names in ("class='has-sidebar'", "id=related-work", "class='header-image wide'", "data-role='search'", "class='comments-open'"):
+        assert pages.main_text(f"<div {names}><article><p {names}>Text</p></article></div>") == "Text"
+    for names in ("class='wide site-sidebar'", "id=relatedPosts", "class=\"comment-list\"", "role=search", "id='comment-17'"):
+        assert pages.main_text(f"<main><p>Text</p><div {names}>Other</div></main>") == "Text"
+    comment = "<article class='comment even'><p>I agree</p></article>"
+    assert pages.main_text(f"<article><p>Text</p>{comment}</article>{comment}") == "Text"
+
+
+def test_lists_of_links_in_an_article_are_left_out_but_single_links_stay():
+    links = "".join(f"<li><a href='/{k}'>Part {k}</a></li>" for k in range(3))
+    assert pages.main_text(f"<article><h1><a href=/>Title</a></h1><p>One</p><ul>{links}</ul><p>Two</p></article>") == "Title\nOne\nTwo"
+    assert pages.main_text(f"<article><ul>{links}</ul></article>") == "Part 0\nPart 1\nPart 2"
+
+
+def test_broken_markup_takes_time_in_proportion_to_its_length():
+    started = time.process_time()
+    for part in ("<a ", "<a='", "<a=\">\"", "<!--", "</", "<script", "<a '>", "<p <b>", "<div class=ad>"):
+        pages.main_text("<p>Text</p>" + part * 100_000)
+    assert time.process_time() - started < 20
+    assert pages.main_text("<p>Text 1 < 2 > 0</p><p title='a > b'>x</p><p title=\">y</p><b") == "Text 1 < 2 > 0\nx\ny"
+
+
 def test_main_text_without_an_article_element_keeps_all_parts_and_no_link_lists():
     one, two = (" ".join(words(k, 40)) for k in (8, 9))
     menu = "".join(f"<div><a href='/{k}'>Section {k}</a></div>" for k in range(8))
