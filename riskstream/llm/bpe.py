@@ -9,8 +9,9 @@ each. The gadget of the merge (u, v) -> uv
 - takes the arc of v from the state that u leads to, since u before v is now uv.
 
 A word has exactly one path through the finished automaton, and the labels of its arcs
-are the word's tokens. Encoding finds that path by table look-ups, left to right;
-decoding writes the labels of the arcs one after another.
+are the word's tokens. Encoding finds that path by table look-ups, left to right, for all
+words at once that a block of text brings new; decoding writes the labels of the arcs one
+after another.
 
 An arc uv copies the arc of u when the gadget is added, so taking v away at some merge
 also keeps out every token that is made from v later, but none made from it before. With
@@ -21,11 +22,9 @@ first, these are neighbours: each gadget takes one interval of numbers from one
 from __future__ import annotations
 
 import json
-from array import array
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,14 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SPACE_RUN = regex.compile(r" \s")
 
 #: Distinct words whose tokens a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+
+#: Characters of the texts whose new words are encoded together.
+BLOCK_CHARACTERS = 1 << 20
+
+#: Bits for a token's number, and for a byte or the end of a word, in combined keys.
+TOKEN_BITS, BYTE_BITS = 24, 9
+WORD_END = 256
 
 
 def byte_characters() -> dict[str, int]:
@@ -67,6 +73,7 @@ class TokenAutomaton:
         self.labels = {i: token for token, i in vocabulary.items()} | {i: text.encode() for text, i in added.items()}
         self._number_tokens(merges)
         self._add_gadgets(merges)
+        self._tabulate()
         self._start()
 
     def _number_tokens(self, merges: list[tuple[bytes, bytes]]) -> None:
@@ -108,112 +115,165 @@ class TokenAutomaton:
             self.state[left] = len(self.gadgets) - 1
         del self._longer, self.last
 
+    def _missing_arcs(self, token: bytes) -> list[list[int]]:
+        """First and last numbers of the intervals without an arc in the state after `token`, in order."""
+        found, gadget = [], self.state[token]
+        while gadget:
+            gadget, first, last = self.gadgets[gadget]
+            found.append((first, last))
+        intervals: list[list[int]] = []
+        for first, last in sorted(found):
+            if intervals and first <= intervals[-1][1]:
+                intervals[-1][1] = max(intervals[-1][1], last)
+            else:
+                intervals.append([first, last])
+        return intervals
+
+    def _tabulate(self) -> None:
+        """The automaton as numpy tables by number of token, and a trie of the tokens' bytes."""
+        tokens = list(self.place)  # in order of number
+        self.numbered_ids = np.array([self.ids[x] for x in tokens], "<u4")
+        self.sizes = np.array([len(x) for x in tokens], np.int64)
+        self.shorter = np.array([next((self.place[x[:n]] for n in range(len(x) - 1, 0, -1) if x[:n] in self.ids), -1) for x in tokens])
+        missing = [(k << TOKEN_BITS | first, last) for k, token in enumerate(tokens) for first, last in self._missing_arcs(token)]
+        self.barred_from, self.barred_to = np.array(missing, np.int64).reshape(-1, 2).T.copy()
+        nodes, edges = {b"": 0}, []
+        for token in tokens:
+            for n in range(1, len(token) + 1):
+                if token[:n] not in nodes:
+                    nodes[token[:n]] = len(nodes)
+                    edges.append((nodes[token[: n - 1]] << BYTE_BITS | token[n - 1], nodes[token[:n]]))
+        self.edges, self.children = np.array(sorted(edges), np.int64).reshape(-1, 2).T.copy()
+        self.token_at = np.array([self.place.get(x, -1) for x in nodes])
+        del self.ids, self.place, self.state, self.gadgets
+
     def _start(self) -> None:
-        """Tables that follow from the others, and those that fill while encoding."""
-        self.longest, self.shorter = {}, {}  # the longest token in each beginning of a token; the next shorter one
-        for token in sorted(self.ids, key=len):
-            self.shorter[token] = next((x for n in range(len(token) - 1, 0, -1) if (x := token[:n]) in self.ids), None)
-            self.longest[token] = token
-        for token in self.ids:
-            for n in range(2, len(token)):
-                self.longest.setdefault(token[:n], next(x for k in range(n, 0, -1) if (x := token[:k]) in self.ids))
-        self.split = regex.compile(WORD_PATTERN).findall
+        """What can't be sent to executors, and the words met so far, with and without a space before them."""
+        self._split = regex.compile(WORD_PATTERN).findall
         self._apart = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self._missing = _Remembered(self._missing_arcs)
-        self._arcs = _Remembered(lambda before: _Remembered(partial(self.follows, before)))
-        self._words = _Remembered(self._word_ids)
-        self._chunks = _Remembered(self._chunk_ids)
+        self._words: dict[str, bytes] = {}
+        self._chunks: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k in ("ids", "added", "labels", "place", "gadgets", "state")}
+        return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._start()
 
-    def _missing_arcs(self, token: bytes) -> tuple[list[int], list[int]]:
-        """First and last numbers of the intervals without an arc in the state after `token`."""
-        found, gadget = [], self.state[token]
-        while gadget:
-            gadget, first, last = self.gadgets[gadget]
-            found.append((first, last))
-        firsts, lasts = [], []
-        for first, last in sorted(found):
-            if lasts and first <= lasts[-1]:
-                lasts[-1] = max(lasts[-1], last)
-            else:
-                firsts.append(first)
-                lasts.append(last)
-        return firsts, lasts
-
-    def follows(self, before: bytes, token: bytes) -> bool:
-        """Whether the state after `before` has an arc for `token`."""
-        firsts, lasts = self._missing[before]
-        place = self.place[token]
-        k = bisect_right(firsts, place) - 1
-        return k < 0 or lasts[k] < place
-
-    def encode_word(self, word: bytes) -> list[int]:
-        """The ids on the one path that spells `word`.
-
-        Goes along the longest arc first. Positions from which no path goes on are marked,
-        so that none is left twice.
+    def _longest_tokens(self, text: np.ndarray) -> np.ndarray:
+        """The number of the longest token that begins at each place."""
+        longest = np.full(len(text), -1)
+        places, nodes, depth = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        while len(places):
+            keys = nodes << BYTE_BITS | text[places + depth]
+            found = np.minimum(np.searchsorted(self.edges, keys), len(self.edges) - 1)
+            goes_on = self.edges[found] == keys
+            places, nodes = places[goes_on], self.children[found[goes_on]]
+            tokens = self.token_at[nodes]
+            longest[places[tokens >= 0]] = tokens[tokens >= 0]
+            depth += 1
+        return longest
+
+    def _follow(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether the state after each token `before` has an arc for the token beside it; all follow a word's start, -1."""
+        k = np.searchsorted(self.barred_from, before << TOKEN_BITS | tokens, "right") - 1
+        return (before < 0) | (k < 0) | (self.barred_from[k] >> TOKEN_BITS != before) | (self.barred_to[k] < tokens)
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids on the one path that spells each word, which mustn't be empty.
+
+        All words take a step at a time, along the longest arc first. Places from which no
+        path goes on are marked, so that none is left twice.
         """
-        ids, longest, shorter, n = self.ids, self.longest, self.shorter, len(word)
-        if word in ids:
-            return [ids[word]]
-        path, arcs, dead, at, token = [], [None], set(), 0, None
-        while True:
-            end = at + 1
-            while (found := longest.get(word[at:end])) is not None:
-                token = found
-                if end == n:
-                    break
-                end += 1
-            while at + len(token) in dead or arcs[-1] is not None and not arcs[-1][token]:
-                token = shorter[token]
-                while token is None:  # no arc from here: go back by one
-                    dead.add(at)
-                    last = path.pop()
-                    arcs.pop()
-                    at -= len(last)
-                    token = shorter[last]
-            path.append(token)
-            at += len(token)
-            if at == n:
-                return [ids[x] for x in path]
-            arcs.append(self._arcs[token])
-
-    def _word_ids(self, word: str) -> bytes:
-        return array("I", self.encode_word(word.encode("utf-8", "replace"))).tobytes()
-
-    def _chunk_ids(self, chunk: str) -> bytes:
-        """The ids of a space and what follows it; one that is a single word is remembered only as a chunk."""
-        words = self.split(" " + chunk)
-        return self._word_ids(words[0]) if len(words) == 1 else b"".join(map(self._words.__getitem__, words))
+        if not words:
+            return []
+        text = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
+        ends = np.cumsum([len(x) + 1 for x in words]) - 1
+        text[ends] = WORD_END
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        longest = self._longest_tokens(text)
+        path, came_from, dead = np.full(len(text), -1), np.full(len(text), -1), np.zeros(len(text), bool)
+        at, before, token = starts, np.full(len(words), -1), longest[starts]
+        while len(at):
+            stuck = token < 0
+            if stuck.any():  # no arc from here: go back by one
+                dead[at[stuck]] = True
+                back = came_from[at[stuck]]
+                if (back < 0).any():
+                    raise ValueError("the vocabulary has no token for some byte")
+                at[stuck], token[stuck] = back, self.shorter[path[back]]
+                before[stuck] = np.where(came_from[back] < 0, -1, path[came_from[back]])
+                stuck = token < 0
+            end = at + self.sizes[token]
+            end[stuck] = at[stuck]
+            goes_on = ~stuck & ~dead[end]
+            goes_on[goes_on] = self._follow(before[goes_on], token[goes_on])
+            path[at[goes_on]], came_from[end[goes_on]] = token[goes_on], at[goes_on]
+            before = np.where(goes_on, token, before)
+            at = np.where(goes_on, end, at)
+            token = np.where(goes_on, longest[end], np.where(stuck, -1, self.shorter[token]))
+            left = text[at] != WORD_END
+            at, before, token = at[left], before[left], token[left]
+        on_path, at = np.zeros(len(text), bool), starts
+        while len(at):
+            on_path[at] = True
+            at = at + self.sizes[path[at]]
+            at = at[text[at] != WORD_END]
+        ids = self.numbered_ids[path[on_path]].tobytes()
+        bounds = [0, *(np.cumsum(on_path)[ends] * 4).tolist()]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def _learn(self, words: Iterable[str], chunks: Iterable[str]) -> None:
+        """Remember the ids of these words, and of chunks: a space and what follows it up to the next."""
+        parts = {chunk: self._split(" " + chunk) for chunk in chunks if chunk not in self._chunks}
+        new = {word for word in words if word not in self._words}
+        new.update(word for found in parts.values() for word in found)
+        new = list(new)
+        ids = dict(zip(new, self.encode_words([x.encode("utf-8", "replace") for x in new])))
+        self._words.update((word, ids[word]) for word in words if word in ids)
+        self._chunks.update((chunk, b"".join([ids[word] for word in found])) for chunk, found in parts.items())
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        if len(self._chunks) + len(self._words) > REMEMBERED_WORDS:
-            self._chunks.clear()
-            self._words.clear()
-        if self._apart is None or not any(x in text for x in self.added):
-            return self._encode_plain(text)
-        return b"".join(
-            self.added[part].to_bytes(4, "little") if k % 2 else self._encode_plain(part)
-            for k, part in enumerate(self._apart.split(text))
-        )
-
-    def _encode_plain(self, text: str) -> bytes:
-        """Encode text without added tokens.
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; texts are taken in blocks, whose new words are encoded together."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK_CHARACTERS:
+                yield from self._encode_block(block)
+                block, size = [], 0
+        yield from self._encode_block(block)
+
+    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
+        """Encode texts, each as a list of added tokens and of what stands between them.
 
         No word goes on after a space, so where single spaces stand between other characters
         the text is looked up in chunks from one space to the next.
         """
-        if SPACE_RUN.search(text):
-            return b"".join(map(self._words.__getitem__, self.split(text)))
-        first, *chunks = text.split(" ")
-        return b"".join([*map(self._words.__getitem__, self.split(first)), *map(self._chunks.__getitem__, chunks)])
+        if len(self._chunks) + len(self._words) > REMEMBERED_WORDS:
+            self._chunks.clear()
+            self._words.clear()
+        parted, words, chunks = [], set(), set()
+        for text in texts:
+            parts = self._apart.split(text) if self._apart and any(x in text for x in self.added) else [text]
+            for k, part in enumerate(parts):
+                if k % 2:
+                    parts[k] = self.added[part].to_bytes(4, "little")
+                    continue
+                first, *rest = (part,) if SPACE_RUN.search(part) else part.split(" ")
+                parts[k] = self._split(first), rest
+                words.update(parts[k][0])
+                chunks.update(rest)
+            parted.append(parts)
+        self._learn(words, chunks)
+        word_ids, chunk_ids = self._words.__getitem__, self._chunks.__getitem__
+        for parts in parted:
+            yield b"".join([part if k % 2 else b"".join([*map(word_ids, part[0]), *map(chunk_ids, part[1])]) for k, part in enumerate(parts)])
 
     def decode(self, ids: bytes) -> str:
         """The text whose tokens have these ids."""
@@ -225,18 +285,6 @@ def joined_labels(labels: dict[int, bytes], ids: bytes) -> str:
     return b"".join(map(labels.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
-class _Remembered(dict):
-    """A function's results for the arguments met so far."""
-
-    def __init__(self, function: Callable):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key):
-        self[key] = value = self.function(key)
-        return value
-
-
 def read_tokenizer(path: str) -> TokenAutomaton:
     """Compile a byte-level BPE vocabulary file (JSON with `model` and `added_tokens`)."""
     with open(path, encoding="utf-8") as file:
@@ -259,7 +307,7 @@ def encode_texts(docs: DataFrame, automaton: TokenAutomaton, id_col: str = "doc_
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([shared.value.encode(x.as_py()) for x in texts], pa.binary())
+            yield pa.array(shared.value.encode_all(x.as_py() for x in texts), pa.binary())
 
     return docs.select(id_col, encode(whole_text(text_col)).alias("ids")).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long")
