@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import time
+import unicodedata
 
 import numpy as np
 import pytest
@@ -32,6 +34,10 @@ def test_tokens_equal_the_tokenizers_library():
     path = os.path.join(os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set"), "byte_bpe_50k.json")
     theirs, ours = Tokenizer.from_file(path), bpe.read_tokenizer(path)
     theirs.no_truncation()
+    many = ["".join(random.Random(k).choices(["a", "the", " ", "  ", "'s", "\n", "é", "漢", "🙂", "12", ".", "<|endoftext|>", "ing"], k=k % 90)) for k in range(3000)]
+    many += ["ab" * 5000, " ".join(words(2, 150_000))]  # longer than a block
+    ids = [x.ids for x in theirs.encode_batch(many, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode_all(many)] == ids
     for text in ["", " ", "Hello  world,\n\n it's 2024!", "éèß 漢字 🙂‍", "a" * 3000, "\t x \r\n", " ".join(words(1, 300))]:
         ids = theirs.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == ids
@@ -172,6 +178,34 @@ def test_whole_names_are_replaced_wherever_they_are_mentioned():
     assert surrogates.without_personal_data("The Smith said", b"key") == ("The Smith said", 0)
 
 
+def test_names_of_every_script_and_after_other_titles_are_replaced():
+    # made-up persons
+    for text, names in [
+        ("Mr 王小明在北京。王小明 left.", ["王", "小", "明"]), ("Mr محمد علي, and علي", ["محمد", "علي"]), ("Mrs Łucja Żak", ["Łuc", "Ża"]), ("Dr मोहन दास", ["मोहन", "दास"]),
+        ("Ms Jones met Dr. Brown", ["Jones", "Brown"]), ("Hi, my name is Ada Stone.", ["Ada", "Stone"]), ("Madame Petit", ["Petit"]), ("Frau Ολγα", ["Ολγ"]),
+    ]:
+        found, n = surrogates.without_personal_data(text, b"key")
+        assert n and len(found) == len(text) and not any(x in found for x in names), found
+        assert [unicodedata.category(x) for x in found] == [unicodedata.category(x) for x in text]
+    for plain in ("Madame la présidente", "The Professor said so", "my name is not known"):
+        assert surrogates.without_personal_data(plain, b"key") == (plain, 0)
+
+
+def test_account_and_security_numbers_and_emails_at_any_domain_are_replaced():
+    # made-up numbers and addresses
+    found, n = surrogates.without_personal_data("Pay DE89 3704 0044 0532 0130 00 for 078-05-1120, ann@пример.test", b"key")
+    assert n == 3 and not any(x in found for x in ("3704 0044", "078-05-1120", "ann", "пример"))
+    account = re.search("DE[0-9 ]+[0-9]", found)[0].replace(" ", "")
+    assert len(account) == 22 and int("".join(str(int(x, 36)) for x in account[4:] + account[:4])) % 97 == 1
+
+
+def test_very_long_words_take_time_in_proportion_to_their_length():
+    started = time.process_time()
+    for text in ("a" * 200_000, "1" * 200_000, "a." * 100_000, "AB12 " * 40_000, "Mr A" + "b" * 100_000):
+        surrogates.without_personal_data(text, b"key")
+    assert time.process_time() - started < 30
+
+
 def test_phone_numbers_and_secrets_of_common_formats_are_replaced():
     # made-up numbers and credentials
     for text, kept in [
