@@ -38,7 +38,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: Where a space doesn't stand alone, white space has to be split as a run.
 SPACE_RUN = regex.compile(r" \s")
 
-#: Distinct words whose tokens a task remembers before it starts afresh; bounds its memory.
+#: Distinct words whose tokens a task remembers before it forgets the latest; bounds its memory.
 REMEMBERED_WORDS = 300_000
 
 #: Characters of the texts whose new words are encoded together.
@@ -143,7 +143,7 @@ class TokenAutomaton:
                 if token[:n] not in nodes:
                     nodes[token[:n]] = len(nodes)
                     edges.append((nodes[token[: n - 1]] << BYTE_BITS | token[n - 1], nodes[token[:n]]))
-        self.edges, self.children = np.array(sorted(edges), np.int64).reshape(-1, 2).T.copy()
+        self.edges, self.children = np.array(sorted(edges), np.int32).reshape(-1, 2).T.copy()
         self.token_at = np.array([self.place.get(x, -1) for x in nodes])
         del self.ids, self.place, self.state, self.gadgets
 
@@ -164,7 +164,7 @@ class TokenAutomaton:
     def _longest_tokens(self, text: np.ndarray) -> np.ndarray:
         """The number of the longest token that begins at each place."""
         longest = np.full(len(text), -1)
-        places, nodes, depth = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        places, nodes, depth = np.arange(len(text)), np.zeros(len(text), np.int32), 0
         while len(places):
             keys = nodes << BYTE_BITS | text[places + depth]
             found = np.minimum(np.searchsorted(self.edges, keys), len(self.edges) - 1)
@@ -180,15 +180,16 @@ class TokenAutomaton:
         k = np.searchsorted(self.barred_from, before << TOKEN_BITS | tokens, "right") - 1
         return (before < 0) | (k < 0) | (self.barred_from[k] >> TOKEN_BITS != before) | (self.barred_to[k] < tokens)
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids on the one path that spells each word, which mustn't be empty.
+    def encode_words(self, words: list[str]) -> tuple[bytes, np.ndarray]:
+        """The ids on the one path that spells each word, one word after another, and where each word's ids end.
 
         All words take a step at a time, along the longest arc first. Places from which no
-        path goes on are marked, so that none is left twice.
+        path goes on are marked, so that none is left twice. Words mustn't be empty.
         """
         if not words:
-            return []
-        text = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
+            return b"", np.zeros(0, np.int64)
+        words = [x.encode("utf-8", "replace") for x in words]
+        text = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int32)
         ends = np.cumsum([len(x) + 1 for x in words]) - 1
         text[ends] = WORD_END
         starts = np.concatenate([[0], ends[:-1] + 1])
@@ -220,19 +221,26 @@ class TokenAutomaton:
             on_path[at] = True
             at = at + self.sizes[path[at]]
             at = at[text[at] != WORD_END]
-        ids = self.numbered_ids[path[on_path]].tobytes()
-        bounds = [0, *(np.cumsum(on_path)[ends] * 4).tolist()]
-        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+        return self.numbered_ids[path[on_path]].tobytes(), np.cumsum(on_path)[ends] * 4
 
-    def _learn(self, words: Iterable[str], chunks: Iterable[str]) -> None:
+    def _learn(self, words: set[str], chunks: set[str]) -> None:
         """Remember the ids of these words, and of chunks: a space and what follows it up to the next."""
-        parts = {chunk: self._split(" " + chunk) for chunk in chunks if chunk not in self._chunks}
-        new = {word for word in words if word not in self._words}
-        new.update(word for found in parts.values() for word in found)
-        new = list(new)
-        ids = dict(zip(new, self.encode_words([x.encode("utf-8", "replace") for x in new])))
-        self._words.update((word, ids[word]) for word in words if word in ids)
-        self._chunks.update((chunk, b"".join([ids[word] for word in found])) for chunk, found in parts.items())
+        words = [x for x in words if x not in self._words]
+        self._remember(self._words, words, words, range(len(words)))
+        chunks = [x for x in chunks if x not in self._chunks]
+        plain = [x for x in chunks if x and x.isprintable()]  # no white space, so the next chunk's space begins a word
+        parts = self._split(" " + " ".join(plain)) if plain else []
+        self._remember(self._chunks, plain, parts, [k for k, part in enumerate(parts) if part[0] == " "])
+        others = [x for x in chunks if not (x and x.isprintable())]
+        parts = [self._split(" " + x) for x in others]
+        firsts = np.cumsum([0, *map(len, parts)])[:-1]
+        self._remember(self._chunks, others, [x for found in parts for x in found], firsts)
+
+    def _remember(self, known: dict[str, bytes], texts: list[str], words: list[str], firsts: Iterable[int]) -> None:
+        """Add the ids of texts to `known`; `words` has their words, and `firsts` where those of each text begin."""
+        ids, ends = self.encode_words(words)
+        starts = np.concatenate([[0], ends])[[*firsts, len(words)]].tolist()
+        known.update((text, ids[a:b]) for text, a, b in zip(texts, starts, starts[1:]))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
@@ -256,8 +264,9 @@ class TokenAutomaton:
         the text is looked up in chunks from one space to the next.
         """
         if len(self._chunks) + len(self._words) > REMEMBERED_WORDS:
-            self._chunks.clear()
-            self._words.clear()
+            for known in (self._chunks, self._words):  # the most frequent are met first, and stay
+                for word in [*known][REMEMBERED_WORDS // 3 :]:
+                    del known[word]
         parted, words, chunks = [], set(), set()
         for text in texts:
             parts = self._apart.split(text) if self._apart and any(x in text for x in self.added) else [text]
