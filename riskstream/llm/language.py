@@ -51,7 +51,11 @@ class LanguageModel:
         """The likeliest language and its probability; ties go to the first by name."""
         if not text or not self.languages or not LETTER.search(text):
             return UNDETERMINED, 0.0
-        scores = self.log_priors + self.log_probabilities[hashed_ngrams(text)].sum(axis=0, dtype=np.float64)
+        ngrams = hashed_ngrams(text)
+        if len(ngrams) > BUCKETS:  # count first, so that memory doesn't grow with text length times languages
+            scores = self.log_priors + np.bincount(ngrams, minlength=BUCKETS) @ self.log_probabilities.astype(np.float64)
+        else:
+            scores = self.log_priors + self.log_probabilities[ngrams].sum(axis=0, dtype=np.float64)
         best = int(scores.argmax())
         return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from riskstream.llm import bpe, lines, near_duplicates, pages, shards, surrogates, tiling
+from riskstream.llm import bpe, language, lines, near_duplicates, pages, shards, surrogates, tiling
 from riskstream.llm.licences import NOTICES, PHRASES, NoticeAutomaton, words_of
 
 SCHEMA = "doc_id long, text string, band string, row string"  # two further columns with names that operators use
@@ -61,6 +61,21 @@ def test_shards_hold_every_row_once_and_grow_into_the_new_one(spark, tmp_path):
     assert all(r.grown in (r.shard, 4) for r in rows)
 
 
+def test_languages_are_those_of_the_largest_sum_of_log_probabilities(spark):
+    # made-up languages with letters of their own
+    texts = [("".join(random.Random(k).choices("abcd " if k % 2 else "cdef ", k=80)), "xy"[k % 2]) for k in range(60)]
+    labelled = spark.createDataFrame([(k, *x) for k, x in enumerate([*texts, (None, "x"), ("abc", None)])], "doc_id long, text string, lang string")
+    model = language.fit_language_model(labelled)
+    assert model.languages == ["x", "y"]
+    for text, expected in [("ab ab dab", "y"), ("fef cef", "x"), ("ab dab " * 20_000, "y"), ("ef " * 50_000, "x")]:
+        sums = model.log_priors.copy()
+        for ngram in language.hashed_ngrams(text):
+            sums += model.log_probabilities[ngram]
+        assert model.predict(text)[0] == expected == model.languages[sums.argmax()]
+    asked = spark.createDataFrame([(None,), ("",), ("12 -",), ("abba",)], "text string")
+    assert [r.lang for r in asked.select(language.predicted_language(spark, model)["lang"].alias("lang")).collect()] == ["und"] * 3 + ["y"]
+
+
 def test_documents_without_any_language_label_stay(spark):
     docs = table(spark, ["plain words", "слова", None, "", "12 - 3"]).selectExpr("*", "cast(null as string) lang")
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
