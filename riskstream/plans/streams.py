@@ -112,12 +112,13 @@ def risk_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_to_last_window(
     spark: SparkSession, job: str, risk_topic: str, operator: Callable[[DataFrame], DataFrame], delay: str, on_time: bool = True,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, distinct: bool = True,
 ) -> DataFrame:
     """What an event-time operator gives for all records of a topic, run as a stream.
 
     A stream only emits what can't change any more, and the last windows of a topic stay open as long as more may
     come. So once all records are read, the job goes on with a row that is later than any event, and closes them.
+    Operators that drop repeated deliveries themselves don't need `distinct`, which keeps every record's key in state.
     """
     folders, ends = RunFolders.fresh(spark, job), f"{run_folder(spark, job)}/ends"
     last = stream_ops.end_of_events(spark)
@@ -125,7 +126,7 @@ def run_to_last_window(
         rows.write.mode("append").parquet(ends)
         events = risk.parse_risk_events(stream_topic_files(spark, risk_topic, files_per_batch))
         events = stream_ops.on_time_events(events) if on_time else events
-        dated = stream_ops.dated_events(events, delay, spark.readStream.schema(last.schema).parquet(ends))
+        dated = stream_ops.dated_events(events, delay, spark.readStream.schema(last.schema).parquet(ends), distinct)
         found = run_to_folder(spark, operator(dated), folders)
     return found
 
@@ -133,7 +134,9 @@ def run_to_last_window(
 def risk_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts for score moves of fifteen points or more between a customer's consecutive events, late ones included."""
     topic = captures(base_dir, RISK_TOPIC)
-    return run_to_last_window(spark, "risk_jump_alerts", topic, stream_ops.score_jump_alerts, stream_ops.ANY_EVENT_DELAY, on_time=False)
+    return run_to_last_window(
+        spark, "risk_jump_alerts", topic, stream_ops.score_jump_alerts, stream_ops.ANY_EVENT_DELAY, on_time=False, distinct=False
+    )
 
 
 def hourly_risk_windows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -83,8 +84,8 @@ def on_time_events(events: DataFrame) -> DataFrame:
     )
 
 
-def dated_events(events: DataFrame, delay: str, ends: DataFrame | None = None) -> DataFrame:
-    """Decoded events with an event time, each record once, and a watermark that runs `delay` behind the latest event.
+def dated_events(events: DataFrame, delay: str, ends: DataFrame | None = None, distinct: bool = True) -> DataFrame:
+    """Decoded events with an event time, each record once if `distinct`, and a watermark that runs `delay` behind the latest event.
 
     Later operators give up what they hold of times before the watermark, and so does the removal of repeated
     records. Events that arrive after the watermark has passed them are lost: `delay` must cover how late they come.
@@ -92,12 +93,13 @@ def dated_events(events: DataFrame, delay: str, ends: DataFrame | None = None) -
     """
     rows = events.where("event_time is not null").select(*[x.split()[0] for x in DATED_EVENT.split(", ")])
     rows = rows.unionByName(ends) if ends is not None else rows
-    return rows.withWatermark("event_time", delay).dropDuplicates([*RECORD_KEY, "event_time"])
+    rows = rows.withWatermark("event_time", delay)
+    return rows.dropDuplicates([*RECORD_KEY, "event_time"]) if distinct else rows
 
 
 def end_of_events(spark: SparkSession) -> DataFrame:
-    """One row that is later than all events; its own window never closes."""
-    return spark.createDataFrame([("", -1, -1, END_OF_EVENTS, END_OF_EVENTS, "", None)], DATED_EVENT)
+    """One row that is later than all events; its own window never closes. Its score lets it pass filters below the watermark."""
+    return spark.createDataFrame([("", -1, -1, END_OF_EVENTS, END_OF_EVENTS, "", 0.0)], DATED_EVENT)
 
 
 def windowed_scores(
@@ -181,40 +183,52 @@ JUMP_OUTPUT = (
     "partition int, offset long, customer string, event_time timestamp, score float, "
     "previous_score float, change double"
 )
-JUMP_STATE = "waiting binary, last_score double"
-#: An event that waits, in the order in which events follow each other.
-_EVENT = np.dtype([("event_time", "i8"), ("record_time", "i8"), ("partition", "i4"), ("offset", "i8"), ("score", "f4")])
+JUMP_STATE = "waiting binary, last_scores binary"
+#: The order in which a customer's events follow each other.
+_EVENT_ORDER = ["event_time", "record_time", "partition", "offset"]
+#: Groups of customers that share one state; a checkpoint holds for this number only.
+CUSTOMER_GROUPS = 256
+
+
+def _packed(rows: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_pandas()
 
 
 def _score_jumps(threshold: float):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, last = state.get if state.exists else (b"", np.nan)
-        parts = [np.frombuffer(waiting, _EVENT)]
+        waiting, last = map(_unpacked, state.get) if state.exists else (None, None)
+        parts = [] if waiting is None else [waiting]
         for rows in batches:
-            part = np.empty(len(rows), _EVENT)
-            for name in ("event_time", "record_time"):
-                part[name] = rows[name].to_numpy("datetime64[us]").view("i8")
-            for name in ("partition", "offset", "score"):
-                part[name] = rows[name]
-            parts.append(part)
-        events = np.sort(np.concatenate(parts), order=_EVENT.names)
-        final, waiting = np.split(events, [np.searchsorted(events["event_time"], state.getCurrentWatermarkMs() * 1000, "right")])
-        score = final["score"].astype("f8")
-        previous = np.concatenate([[last], score])
-        state.update((waiting.tobytes(), float(previous[-1])))
+            if len(rows):
+                times = {x: rows[x].to_numpy("datetime64[us]").view("i8") for x in ("event_time", "record_time")}
+                parts.append(rows[["topic", "customer", *_EVENT_ORDER, "score"]].assign(**times))
+        events = pd.concat(parts, ignore_index=True).drop_duplicates([*RECORD_KEY, "event_time"]).sort_values(_EVENT_ORDER, ignore_index=True)
+        passed = int(np.searchsorted(events["event_time"], state.getCurrentWatermarkMs() * 1000, "right"))
+        final, waiting = events[:passed], events[passed:]
+        known = final[["customer", "score"]] if last is None else pd.concat([last, final[["customer", "score"]]], ignore_index=True)
+        state.update((_packed(waiting), _packed(known.drop_duplicates("customer", keep="last"))))
         if len(waiting):
-            state.setTimeoutTimestamp(int(waiting["event_time"][0]) // 1000 + 1)
-        change = score - previous[:-1]
+            state.setTimeoutTimestamp(int(waiting["event_time"].iloc[0]) // 1000 + 1)
+        previous = known.groupby("customer", sort=False)["score"].shift()[len(known) - passed :].to_numpy("f8")
+        change = final["score"].to_numpy("f8") - previous
         hit = np.abs(change) >= threshold
         if hit.any():
+            found = final[hit]
             yield pd.DataFrame(
                 {
-                    "partition": final["partition"][hit],
-                    "offset": final["offset"][hit],
-                    "customer": key[0],
-                    "event_time": final["event_time"][hit].view("datetime64[us]"),
-                    "score": final["score"][hit],
-                    "previous_score": previous[:-1][hit].astype("f4"),
+                    "partition": found["partition"],
+                    "offset": found["offset"],
+                    "customer": found["customer"],
+                    "event_time": found["event_time"].to_numpy().view("datetime64[us]"),
+                    "score": found["score"],
+                    "previous_score": previous[hit].astype("f4"),
                     "change": change[hit],
                 }
             )
@@ -227,10 +241,13 @@ def score_jump_alerts(events: DataFrame, threshold: float = 15.0) -> DataFrame:
 
     Per customer, events are ordered by event time, then record time, partition and offset. Each
     event waits in state until the watermark of `events` has passed it, as no earlier one can come then.
-    So alerts don't depend on the order of arrival. Besides the waiting events, state holds a customer's last score. One
-    batch's events of a customer are sorted in memory; limit the records of a batch where a topic starts with a long history.
+    So alerts don't depend on the order of arrival, and repeated deliveries of a record, which are dropped, meet it there. Besides the waiting events, state holds each customer's last score.
+    Customers are taken in groups, since a call for each customer costs far more than its few events. One batch's events of
+    a group are sorted in memory, and its state is written anew; limit the records of a batch where a topic starts with a long history.
     """
-    scored = events.where("customer is not null and score is not null").select("customer", *_EVENT.names)
-    return scored.groupBy("customer").applyInPandasWithState(
+    scored = events.where("customer is not null and score is not null").select(
+        F.pmod(F.xxhash64("customer"), F.lit(CUSTOMER_GROUPS)).alias("customers"), "topic", "customer", *_EVENT_ORDER, "score"
+    )
+    return scored.groupBy("customers").applyInPandasWithState(
         _score_jumps(threshold), JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -122,6 +122,22 @@ def test_a_late_event_changes_the_alerts_as_if_it_had_come_in_time(spark, tmp_pa
     assert sorted((r.offset, r.previous_score, r.change) for r in found.collect()) == [(1, 60.0, -30.0), (2, 10.0, 50.0)]
 
 
+def test_alerts_of_customers_that_share_a_state_dont_mix_and_ignore_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_ops, "CUSTOMER_GROUPS", 1)
+    topic = str(tmp_path / "topic")
+    # made-up events; the second and the fourth are delivered again later
+    events = [("a", 1, 10), ("b", 1, 50), ("a", 2, 12), ("b", 2, 90), ("a", 3, 40), ("b", 3, 91)]
+    for offset in (0, 1, 2, 1, 3, 4, 3, 5):
+        customer, hour, score = events[offset]
+        value = json.dumps({"customer": customer, "score": score, "riskDate": f"2026-02-01T0{hour}:00:00Z"}).encode()
+        row = (None, value, "t", 0, offset, datetime(2026, 2, 1, 4, tzinfo=timezone.utc), 0)
+        spark.createDataFrame([row], TOPIC_RECORD).coalesce(1).write.mode("append").parquet(topic)
+    found = streams.run_to_last_window(
+        spark, "shared", topic, stream_ops.score_jump_alerts, "30 minutes", on_time=False, files_per_batch=2, distinct=False
+    )
+    assert sorted((r.offset, r.customer, r.previous_score, r.change) for r in found.collect()) == [(3, "b", 50.0, 40.0), (4, "a", 12.0, 28.0)]
+
+
 def test_a_profile_two_days_late_keeps_its_pairs(spark, tmp_path):
     document = json.dumps({"email": "c", "birthDay": "1980-01-01"}).encode()  # made-up profile
     envelope = json.dumps({"key": "Qw==", "zSetEntries": [{"element": base64.b64encode(document).decode(), "Score": 0}]}).encode()
