@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskstream.storage import ensure_rdd_checkpoint_dir
+
 
 def stratified_sample(
     df: DataFrame,
@@ -56,12 +58,15 @@ def cluster_customers(
 
     Standardizing keeps birth years (thousands) from outweighing score levels.
     Spark ML fits the model with distributed k-means|| seeding and Lloyd steps;
-    only the k centers travel to the driver.
+    only the k centers travel to the driver. The features are computed once and kept in the
+    shared checkpoint folder, as scaling, each pass of the fit and the result all read them.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    ensure_rdd_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=columns, outputCol="_raw"),

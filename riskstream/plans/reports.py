@@ -33,7 +33,8 @@ def pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def deduped_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (email, birthYear) profiles paired with distinct risk records."""
     profiles = decoding.birth_years(spark, base_dir).distinct()
-    records = distinct_events(spark, base_dir).select("partition", "offset", "customer", "score")
+    scores = risk_ops.risk_scores(decoding.risk_records(spark, base_dir), "topic", "partition", "offset")
+    records = aggregates.distinct_events(scores).select("partition", "offset", "customer", "score")
     joined = profiles.join(records, F.col("email") == F.col("customer"), "inner")
     return joined.select("partition", "offset", "birthYear", "email", "customer", "score")
 

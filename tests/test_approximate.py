@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
-from riskstream.operators import sketches
+from pyspark.sql import functions as F
+
+from riskstream.operators import models, sketches
 from riskstream.plans import decoding, reports
 
 
@@ -78,3 +80,16 @@ def test_clusters_cover_every_customer_once(spark, sf_mid):
     keys = [(r.customer, r.birthYear) for r in rows]
     assert len(keys) == len(set(keys)) and rows
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_clustering_computes_its_features_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def level(number):
+        computed.add(1)
+        return float(number % 7)
+
+    features = spark.range(200).withColumn("level", level.asNondeterministic()("id"))
+    found = models.cluster_customers(features, ["level"], k=2).collect()
+    assert len(found) == computed.value == 200
