@@ -20,7 +20,7 @@ texts form classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,27 +102,35 @@ def _points(state, low, width, weight, text, until: np.ndarray, registers: int)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def band_hashes(texts: list[str | None]) -> list[list[int] | None]:
+def band_hashes(texts: Iterable[str | None]) -> list[list[int] | None]:
     """For each text one hash for every band, or null without words."""
-    found: list[list[int] | None] = [None] * len(texts)
+    found: list[list[int] | None] = []
     block: list[tuple] = []
     size = 0
-    for k, text in enumerate([*texts, None]):
+    for text in texts:
         counted = shingle_counts(text)
         if len(counted[0]):
-            block.append((k, counted))
+            block.append((len(found), counted))
             size += len(counted[0]) + 8 * REGISTERS
-        if block and (k == len(texts) or size > BLOCK_POINTS):
-            rows = signatures([x for _, x in block]).reshape(-1, BANDS, BAND_REGISTERS)
-            sums = np.arange(BANDS, dtype=np.uint64)
-            for n in range(BAND_REGISTERS):
-                sums = mixed(sums * _STEP + rows[:, :, n])
-            for (number, _), hashes in zip(block, sums.view(np.int64).tolist()):
-                found[number] = hashes
+        found.append(None)
+        if size > BLOCK_POINTS:
+            _hash_bands(block, found)
             block, size = [], 0
+    if block:
+        _hash_bands(block, found)
     return found
 
 
+def _hash_bands(block: list[tuple], found: list[list[int] | None]) -> None:
+    """Put the band hashes of texts into `found`; each text is its place there and its counted shingles."""
+    rows = signatures([x for _, x in block]).reshape(-1, BANDS, BAND_REGISTERS)
+    sums = np.arange(BANDS, dtype=np.uint64)
+    for n in range(BAND_REGISTERS):
+        sums = mixed(sums * _STEP + rows[:, :, n])
+    for (number, _), hashes in zip(block, sums.view(np.int64).tolist()):
+        found[number] = hashes
+
+
 def similarity(one: str | None, other: str | None) -> float:
     """Weighted Jaccard similarity of two texts' shingles; 0 without words."""
     (a, n), (b, m) = shingle_counts(one), shingle_counts(other)
@@ -133,8 +141,9 @@ def similarity(one: str | None, other: str | None) -> float:
 
 @F.arrow_udf(ArrayType(LongType()))
 def text_bands(texts: pa.Array) -> pa.Array:
-    """The band hashes of a text column."""
-    return pa.array(band_hashes(texts.to_pylist()), pa.list_(pa.int64()))
+    """The band hashes of a text column; copies within a batch are hashed once."""
+    distinct = texts.dictionary_encode()
+    return pa.array(band_hashes(x.as_py() for x in distinct.dictionary), pa.list_(pa.int64())).take(distinct.indices)
 
 
 @F.arrow_udf(DoubleType())
@@ -252,26 +261,30 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     key = F.unhex(F.md5(whole_text(text_col)))
     keyed = docs.select(F.col(id_col).alias("id"), key.alias("text_key"), F.col(text_col).alias("text"))
-    distinct = keyed.groupBy("text_key").agg(F.min("id").alias("id"), F.first("text").alias("text"))
+    # all texts are hashed where they are read, so that this moves and keeps hashes only
+    signed = keyed.select("id", "text_key", text_bands("text").alias("bands"))
+    distinct = signed.groupBy("text_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     # texts without words go after the write: a filter before it would compute all signatures twice
-    signed = distinct.withColumns({"bands": text_bands("text"), "node": F.monotonically_increasing_id()})
-    texts = written(signed, "near_duplicates").where("bands is not null")
+    nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()), "near_duplicates").where("bands is not null")
 
-    bands = texts.select("node", F.explode("bands").alias("band"))
+    bands = nodes.select("node", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("n > 1")
     met = written(bands.join(ends, "band"), "near_duplicates")
+    compared = nodes.join(met.select("node").distinct(), "node").select("node", "text_key", "bands")
+    whole = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
+    texts = written(whole.join(compared, "text_key").select("node", "text", "bands"), "near_duplicates")
     pairs = met.select(F.explode(F.array("first", "last")).alias("a"), F.col("node").alias("b"))
     components = connected_components(_linked(pairs, texts, least))
     parted = written(_parted(met, components), "near_duplicates")
     if not parted.isEmpty():
-        nodes = parted.select("node", "component").distinct()
-        unsettled = written(nodes.join(texts.select("node", "text", "bands"), "node"), "near_duplicates")
+        apart = parted.select("node", "component").distinct()
+        unsettled = written(apart.join(texts.select("node", "text", "bands"), "node"), "near_duplicates")
         components = connected_components(components.union(_linked(_neighbours(parted, unsettled), unsettled, least)))
         merged = unsettled.drop("component", "bands").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         pairs = _pairs_between_components(merged, least)
         components = connected_components(components.union(_linked(pairs, unsettled, least)))
 
-    grouped = texts.select("node", "text_key", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = nodes.select("node", "text_key", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = grouped.groupBy("component").agg(F.min("id").alias("class_id"))
     classes = grouped.join(classes, "component").select("text_key", "class_id")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), key.alias("text_key"))

@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from riskstream.llm import bpe, language, lines, near_duplicates, pages, shards, surrogates, tiling
 from riskstream.llm.licences import NOTICES, PHRASES, NoticeAutomaton, words_of
+from riskstream.llm.tables import written
 
 SCHEMA = "doc_id long, text string, band string, row string"  # two further columns with names that operators use
 
@@ -89,6 +90,24 @@ def test_near_duplicates_and_copies_share_a_class(spark):
     assert dict(map(tuple, found)) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6}
 
 
+def test_only_texts_that_met_another_are_kept_for_comparison(spark, monkeypatch):
+    kept = []
+
+    def noted(df, job):
+        found = written(df, job)
+        if "text" in df.columns:
+            kept.append({r.text for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(near_duplicates, "written", noted)
+    one = words(3, 200)
+    near = [" ".join(one), " ".join([*one[:100], "changed", *one[101:]])]
+    others = [" ".join(words(20 + k, 100)) for k in range(10)]
+    found = near_duplicates.near_duplicate_classes(table(spark, [*near, *others, others[0]])).select("row.doc_id", "class_id").collect()
+    assert dict(map(tuple, found)) == {0: 0, 1: 0, 12: 2} | {k: k for k in range(2, 12)}
+    assert kept == [set(near)]
+
+
 def test_near_duplicates_are_found_among_many_texts_with_one_template(spark):
     template, texts = words(7, 304), []
     for k in range(300):  # made-up texts: 0.75 alike by their template, and 0.81 within each pair
