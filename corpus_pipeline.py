@@ -39,7 +39,9 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     matches = tiling.benchmark_matches(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(matches.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    # written first, so that Spark knows how few they are before it decides whether the texts have to move
+    found = written(matches.select(F.col("id").alias("doc_id")).distinct(), "decontamination")
+    return docs.join(found, "doc_id", "left_anti")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

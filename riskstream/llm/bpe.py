@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,9 @@ REMEMBERED_WORDS = 300_000
 #: Characters of the texts whose new words are encoded together.
 BLOCK_CHARACTERS = 1 << 20
 
+#: Texts whose ids, or ids whose texts, a task gives back at a time.
+ARRAY_ROWS = 500
+
 #: Bits for a token's number, and for a byte or the end of a word, in combined keys.
 TOKEN_BITS, BYTE_BITS = 24, 9
 WORD_END = 256
@@ -306,6 +310,12 @@ def read_tokenizer(path: str) -> TokenAutomaton:
     return TokenAutomaton(vocabulary, merges, added)
 
 
+def _arrays(values: Iterator, kind: pa.DataType) -> Iterator[pa.Array]:
+    """The values in arrays of bounded length, so that those of a whole batch are never held at once."""
+    while part := list(islice(values, ARRAY_ROWS)):
+        yield pa.array(part, kind)
+
+
 def encode_texts(docs: DataFrame, automaton: TokenAutomaton, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text: `id_col`, `ids` (binary, little-endian unsigned 32-bit), `n_tokens`.
 
@@ -316,7 +326,7 @@ def encode_texts(docs: DataFrame, automaton: TokenAutomaton, id_col: str = "doc_
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(shared.value.encode_all(x.as_py() for x in texts), pa.binary())
+            yield from _arrays(shared.value.encode_all(x.as_py() for x in texts), pa.binary())
 
     return docs.select(id_col, encode(whole_text(text_col)).alias("ids")).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long")
@@ -330,7 +340,7 @@ def decode_ids(encoded: DataFrame, automaton: TokenAutomaton) -> DataFrame:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.array([joined_labels(shared.value, x.as_py()) for x in ids], pa.string())
+            yield from _arrays((joined_labels(shared.value, x.as_py()) for x in ids), pa.string())
 
     return encoded.withColumn("decoded", decode("ids"))
 

@@ -45,6 +45,9 @@ SECOND_BANDS = 6
 #: About how many points are made at a time; bounds the memory that a batch of texts takes.
 BLOCK_POINTS = 1 << 18
 
+#: Texts of a batch that are hashed and given back at a time.
+SLICE_TEXTS = 1000
+
 #: About how many texts tell which shingles are common. That only orders the shingles: any order finds the same links.
 SAMPLED_TEXTS = 20000
 
@@ -140,10 +143,13 @@ def similarity(one: str | None, other: str | None) -> float:
 
 
 @F.arrow_udf(ArrayType(LongType()))
-def text_bands(texts: pa.Array) -> pa.Array:
-    """The band hashes of a text column; copies within a batch are hashed once."""
-    distinct = texts.dictionary_encode()
-    return pa.array(band_hashes(x.as_py() for x in distinct.dictionary), pa.list_(pa.int64())).take(distinct.indices)
+def text_bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The band hashes of a text column; copies next to each other are hashed once."""
+    for texts in batches:
+        for start in range(0, len(texts), SLICE_TEXTS):
+            distinct = texts.slice(start, SLICE_TEXTS).dictionary_encode()
+            hashes = band_hashes(x.as_py() for x in distinct.dictionary)
+            yield pa.array(hashes, pa.list_(pa.int64())).take(distinct.indices)
 
 
 @F.arrow_udf(DoubleType())

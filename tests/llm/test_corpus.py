@@ -8,6 +8,7 @@ import time
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -135,6 +136,21 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert [tuple(r) for r in found] == [(0, "x", 1.0)]
 
 
+def test_texts_stay_in_place_where_few_hold_benchmark_passages(spark, tmp_path):
+    item = " ".join(words(5, 40))
+    spark.createDataFrame([("x", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(spark, [item, "other words", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.without_benchmarks(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "MapInArrow" not in plan
+
+
+def test_tokens_come_in_short_arrays():
+    arrays = list(bpe._arrays(iter([b"ab"] * (2 * bpe.ARRAY_ROWS + 1)), pa.binary()))
+    assert [len(x) for x in arrays] == [bpe.ARRAY_ROWS, bpe.ARRAY_ROWS, 1]
+
+
 def test_phrases_stand_where_a_plain_search_finds_them():
     text = "All rights reserved. CC BY cc by-nc, GNU General Public License; all rights all rights reserved"
     tokens = words_of(text)
