@@ -47,7 +47,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, and the text that they decode to."""
     automaton = bpe.default_tokenizer()
-    return bpe.decode_ids(bpe.encode_texts(docs, automaton), automaton)
+    # written between, so that tasks don't hold a worker that encodes and one that decodes at once
+    return bpe.decode_ids(written(bpe.encode_texts(docs, automaton), "tokens"), automaton)
 
 
 STAGES = [

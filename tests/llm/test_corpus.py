@@ -146,6 +146,14 @@ def test_texts_stay_in_place_where_few_hold_benchmark_passages(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "MapInArrow" not in plan
 
 
+def test_encoding_and_decoding_share_no_task(spark, monkeypatch):
+    vocabulary = {bytes([b]): b for b in range(256)} | {b"ab": 256}
+    monkeypatch.setattr(bpe, "default_tokenizer", lambda: bpe.TokenAutomaton(vocabulary, [(b"a", b"b")], {}))
+    found = corpus_pipeline.tokens(spark, table(spark, ["abc", None, "é"]), "")
+    assert sorted((r.doc_id, r.n_tokens, r.decoded) for r in found.collect()) == [(0, 2, "abc"), (1, 0, ""), (2, 2, "é")]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_tokens_come_in_short_arrays():
     arrays = list(bpe._arrays(iter([b"ab"] * (2 * bpe.ARRAY_ROWS + 1)), pa.binary()))
     assert [len(x) for x in arrays] == [bpe.ARRAY_ROWS, bpe.ARRAY_ROWS, 1]
